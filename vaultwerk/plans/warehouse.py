@@ -17,8 +17,8 @@ steps run in the fixed order ingest, vault, star.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -125,10 +125,24 @@ def fact_schema(fact: Fact) -> T.StructType:
     )
 
 
+def _concurrently(tasks):
+    """Run independent table loads as concurrent Spark jobs.
+
+    The loads of one step read only earlier output, so submitting them
+    together lets the scheduler fill the cluster instead of waiting on each
+    small job in turn. Results keep the order of ``tasks``.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 class Warehouse:
     """A warehouse stored under ``root``, loaded from ``inputs``."""
 
     def __init__(self, spark: SparkSession, root: str, inputs: ShopInputs):
+        self._totals: dict[str, tuple[int, int]] | None = None
+        self._pending: dict[str, tuple[int, int]] = {}
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs
@@ -216,53 +230,77 @@ class Warehouse:
     def ingest(self, batch: int) -> list[dict]:
         """Stamp, quarantine and mask each extract's rows of ``batch``."""
         load_ts = self.calendar.load_ts(batch)
-        audit = []
         erased = self._erased(batch)
+        policy = self.inputs.policy
+
+        def one(source: Source, errors: bool):
+            def task():
+                extract = self.inputs.extract(source).filter(F.col("batch_id") == batch)
+                if "customer_id" in source.column_names:
+                    extract = extract.join(erased, "customer_id", "left_anti")
+                staged = stage_extract(extract, source, policy.get(source.name, {}), F.lit(load_ts))
+                key = F.col(source.key)
+                name = f"{'error' if errors else 'raw'}_{source.short}"
+                n = self._write_batch(name, staged.filter(key.isNull() if errors else key.isNotNull()), batch, True)
+                return name, n
+            return task
+
+        written = dict(_concurrently([one(s, e) for s in SOURCES for e in (False, True)]))
+        audit = []
         for source in SOURCES:
-            extract = self.inputs.extract(source).filter(F.col("batch_id") == batch)
-            if "customer_id" in source.column_names:
-                extract = extract.join(erased, "customer_id", "left_anti")
-            rules = self.inputs.policy.get(source.name, {})
-            staged = stage_extract(extract, source, rules, F.lit(load_ts))
-            valid = self._write_batch(f"raw_{source.short}", staged.filter(F.col(source.key).isNotNull()), batch, True)
-            errors = self._write_batch(f"error_{source.short}", staged.filter(F.col(source.key).isNull()), batch, True)
-            audit.append(self._audit_row(f"raw_{source.short}", "ingest", batch, valid + errors, valid, valid))
-            audit.append(self._audit_row(f"error_{source.short}", "ingest", batch, valid + errors, errors, errors))
+            rows = written[f"raw_{source.short}"] + written[f"error_{source.short}"]
+            for name in (f"raw_{source.short}", f"error_{source.short}"):
+                audit.append(self._audit_row(name, "ingest", batch, rows, written[name], written[name]))
         return audit
 
     def _raw_batch(self, source: Source, batch: int) -> DataFrame:
         df = self.read(f"raw_{source.short}", only=batch)
         return df.withColumn("batch_id", F.lit(batch).cast("bigint"))
 
-    def _total(self, table: str, upto: int) -> int:
-        return self._read_all(table).filter(F.col("batch_id") <= upto).count()
+    def _running(self) -> dict[str, tuple[int, int]]:
+        """Each table's (total rows, current rows) after the last audited batch."""
+        if self._totals is None:
+            audit = self.read("_audit")
+            w = Window.partitionBy("table_name").orderBy(F.col("batch_id").desc())
+            rows = audit.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").collect()
+            self._totals = {r.table_name: (r.total_rows or 0, r.current_rows or 0) for r in rows}
+        return self._totals
+
+    def _grow(self, table: str, inserted: int, closed: int = 0) -> int:
+        total, current = self._running().get(table, (0, 0))
+        self._pending[table] = (total + inserted, current + inserted - closed)
+        return total + inserted
 
     def vault(self, batch: int) -> list[dict]:
         """Insert the batch's new hub keys, link tuples and satellite states."""
         load_ts_of = self.calendar.load_ts_of
-        audit = []
         raw = {s.name: self._raw_batch(s, batch) for s in SOURCES}
-        source_rows = {s.name: self.read(f"raw_{s.short}", only=batch).count() for s in SOURCES}
-        for hub in HUBS:
+        source_rows = dict(_concurrently(
+            [(lambda s=s: (s.name, self.read(f"raw_{s.short}", only=batch).count())) for s in SOURCES]
+        ))
+
+        def hub_task(hub):
             new = hub_load(raw[hub.source.name], hub, load_ts_of, self.read(hub.name, upto=batch - 1))
-            n = self._write_batch(hub.name, new, batch)
-            audit.append(self._audit_row(hub.name, "vault", batch, source_rows[hub.source.name], n,
-                                         self._total(hub.name, batch)))
-        for link in LINKS:
+            return hub.name, hub.source.name, self._write_batch(hub.name, new, batch)
+
+        def link_task(link):
             new = link_load(raw[link.source.name], link, load_ts_of, self.read(link.name, upto=batch - 1))
-            n = self._write_batch(link.name, new, batch)
-            audit.append(self._audit_row(link.name, "vault", batch, source_rows[link.source.name], n,
-                                         self._total(link.name, batch)))
-        for sat in SATELLITES:
+            return link.name, link.source.name, self._write_batch(link.name, new, batch)
+
+        def sat_task(sat):
             cand = satellite_candidates(raw[sat.source.name], sat)
             new = satellite_load_batch(cand, sat, self.read(sat.name, upto=batch - 1))
             new = new.select(
                 sat.key, *sat.attributes, F.sha2(F.col(sat.key), 256).alias(sat.hk), "hash_diff",
                 F.lit(self.calendar.load_ts(batch)).cast("timestamp_ntz").alias("load_ts"),
             )
-            n = self._write_batch(sat.name, new, batch)
-            audit.append(self._audit_row(sat.name, "vault", batch, source_rows[sat.source.name], n,
-                                         self._total(sat.name, batch)))
+            return sat.name, sat.source.name, self._write_batch(sat.name, new, batch)
+
+        tasks = [lambda h=h: hub_task(h) for h in HUBS] + [lambda k=k: link_task(k) for k in LINKS]
+        tasks += [lambda s=s: sat_task(s) for s in SATELLITES]
+        audit = []
+        for name, source, n in _concurrently(tasks):
+            audit.append(self._audit_row(name, "vault", batch, source_rows[source], n, self._grow(name, n)))
         return audit
 
     def _sat_as_of(self, sat: Satellite, batch: int) -> DataFrame:
@@ -291,8 +329,9 @@ class Warehouse:
         numbered = surrogate_keys(changed, sat.hk, base=self._next_sk_base(dim.name, batch))
         n_closed = closed.count()
         n = self._write_batch(dim.name, numbered, batch)
-        return self._audit_row(dim.name, "star", batch, None, n, self._total(dim.name, batch),
-                               closed=n_closed, current=self.read(dim.name, upto=batch).select(sat.key).distinct().count())
+        total = self._grow(dim.name, n, n_closed)
+        return self._audit_row(dim.name, "star", batch, None, n, total, closed=n_closed,
+                               current=self._pending[dim.name][1])
 
     def _fact_batch(self, fact: Fact, batch: int) -> dict:
         link = fact.link
@@ -327,19 +366,23 @@ class Warehouse:
         )
         numbered = surrogate_keys(changed, link.hk, base=self._next_sk_base(fact.name, batch))
         n = self._write_batch(fact.name, numbered, batch)
-        return self._audit_row(fact.name, "star", batch, None, n, self._total(fact.name, batch),
-                               closed=n_closed, current=self.read(fact.name, upto=batch).select(link.hk).distinct().count())
+        total = self._grow(fact.name, n, n_closed)
+        return self._audit_row(fact.name, "star", batch, None, n, total, closed=n_closed,
+                               current=self._pending[fact.name][1])
 
     def star(self, batch: int, publish: bool = True) -> list[dict]:
         """Version the dimensions and facts, compute the customer PIT at the
         batch's load instant and publish the star tables."""
-        audit = [self._dimension_batch(d, batch) for d in DIMENSIONS]
-        audit += [self._fact_batch(f, batch) for f in FACTS]
-        pit = pit_table(
-            self.read(HUB_CUSTOMER.name, upto=batch), self.read(SAT_CUSTOMER.name, upto=batch),
-            HUB_CUSTOMER, SAT_CUSTOMER, [self.calendar.load_ts(batch)],
-        )
-        self._write_batch("pit_customer", pit, batch, always=True)
+        def pit_task():
+            pit = pit_table(
+                self.read(HUB_CUSTOMER.name, upto=batch), self.read(SAT_CUSTOMER.name, upto=batch),
+                HUB_CUSTOMER, SAT_CUSTOMER, [self.calendar.load_ts(batch)],
+            )
+            self._write_batch("pit_customer", pit, batch, always=True)
+
+        tasks = [lambda d=d: self._dimension_batch(d, batch) for d in DIMENSIONS]
+        tasks += [lambda f=f: self._fact_batch(f, batch) for f in FACTS]
+        audit = _concurrently(tasks + [pit_task])[:-1]
         if publish:
             self.publish(upto=batch)
         return audit
@@ -357,7 +400,7 @@ class Warehouse:
         df.drop("batch_id").coalesce(1).write.mode("overwrite").parquet(f"{self.path('_audit')}/batch_id={batch}")
 
     # Runs ------------------------------------------------------------------
-    def load_batch(self, batch: int) -> list[dict]:
+    def load_batch(self, batch: int, publish: bool = True) -> list[dict]:
         """Run the steps the calendar lists for ``batch``, in fixed order,
         then record its audit rows."""
         last = self.last_loaded()
@@ -370,11 +413,16 @@ class Warehouse:
         unknown = steps - set(STEP_ORDER)
         if unknown:
             raise ValueError(f"batch {batch} lists unknown steps {sorted(unknown)}")
+        self._pending: dict[str, tuple[int, int]] = {}
         audit: list[dict] = []
         for step in STEP_ORDER:
             if step in steps:
-                audit += getattr(self, step)(batch)
+                if step == "star":
+                    audit += self.star(batch, publish=publish)
+                else:
+                    audit += getattr(self, step)(batch)
         self._write_audit(batch, audit)
+        self._running().update(self._pending)
         return audit
 
     def run(self, upto: int | None = None) -> DataFrame:
@@ -385,9 +433,11 @@ class Warehouse:
         """
         upto = upto if upto is not None else max(self.calendar.ids)
         last = self.last_loaded() or 0
-        for b in self.calendar.upto(upto):
-            if b.batch_id > last:
-                self.load_batch(b.batch_id)
+        todo = [b.batch_id for b in self.calendar.upto(upto) if b.batch_id > last]
+        for b in todo:
+            # Catalog copies are replaced by every publish, so within one run
+            # only the last star step publishes.
+            self.load_batch(b, publish=(b == todo[-1]))
         return self.audit(upto)
 
     def audit(self, upto: int | None = None) -> DataFrame:

@@ -34,10 +34,12 @@ def _double_text(col: Column) -> Column:
     """
     magnitude = F.abs(col)
     plain_range = (magnitude >= F.lit(1e-3)) & (magnitude < F.lit(1e7))
-    wide = F.when(magnitude < F.lit(1e-3), col.try_cast("decimal(38,37)")).when(
-        magnitude < F.lit(1e28), col.try_cast("decimal(38,10)")
-    ).otherwise(col.try_cast("decimal(38,0)"))
-    trimmed = F.regexp_replace(wide.cast("string"), r"(\.[0-9]*?)0+$", "$1")
+    # Each branch becomes text on its own: a CASE over decimals of different
+    # scales would coerce them to one common type and round.
+    wide = F.when(magnitude < F.lit(1e-3), col.try_cast("decimal(38,37)").cast("string")).when(
+        magnitude < F.lit(1e28), col.try_cast("decimal(38,10)").cast("string")
+    ).otherwise(col.try_cast("decimal(38,0)").cast("string"))
+    trimmed = F.regexp_replace(wide, r"(\.[0-9]*?)0+$", "$1")
     trimmed = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).when(
         ~trimmed.contains("."), F.concat(trimmed, F.lit(".0"))
     ).otherwise(trimmed)

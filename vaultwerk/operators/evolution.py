@@ -1,0 +1,59 @@
+"""Satellite loads across an added attribute column.
+
+Each batch's new rows are written with the columns its extract has, so
+stored files are never rewritten; reads merge the file schemas and show an
+added column as null on older rows. Because the change hash skips nulls, a
+row without the new attribute hashes as it did before the column existed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from vaultwerk.model import Satellite
+from vaultwerk.operators.vault import satellite_candidates, satellite_load_batch
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    except AnalysisException:
+        return None
+
+
+def load_evolving_satellite(
+    spark: SparkSession,
+    batches: Sequence[tuple[int, DataFrame]],
+    sat: Satellite,
+    path: str,
+    load_ts_of,
+    added_types: dict[str, T.DataType],
+) -> DataFrame:
+    """Load ``batches`` (``(batch_id, rows)`` in order) into the satellite at
+    ``path``; ``sat.attributes`` may name columns only later batches carry,
+    typed by ``added_types``. Returns all stored rows."""
+    for batch_id, rows in batches:
+        present = [a for a in sat.attributes if a in rows.columns]
+        full = rows.withColumns(
+            {a: F.lit(None).cast(added_types[a]) for a in sat.attributes if a not in rows.columns}
+        ).filter(F.col(sat.key).isNotNull())
+        stored = read_merged(spark, path)
+        if stored is not None:
+            stored = stored.withColumns(
+                {a: F.lit(None).cast(added_types[a]) for a in sat.attributes if a not in stored.columns}
+            ).filter(F.col("batch_id") < batch_id)
+        new = satellite_load_batch(satellite_candidates(full, sat), sat, stored)
+        out = new.select(
+            sat.key, *present, F.sha2(F.col(sat.key), 256).alias(sat.hk), "hash_diff",
+            load_ts_of(F.col("batch_id")).alias("load_ts"),
+        )
+        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    merged = read_merged(spark, path)
+    return merged.withColumns(
+        {a: F.lit(None).cast(added_types[a]) for a in sat.attributes if a not in merged.columns}
+    )

@@ -35,7 +35,6 @@ from vaultwerk.model import (
     Satellite,
     Source,
 )
-from vaultwerk.operators.ingest import AUDIT_COLUMNS
 from vaultwerk.operators.pit import pit_table
 from vaultwerk.operators.vault import change_counts, satellite_history
 from vaultwerk.plans.build import ShopBuild
@@ -232,9 +231,3 @@ def read_as_of_timestamp(spark: SparkSession, sf_dir: str, ts: dt.datetime = dt.
         return ShopBuild(spark, inputs).dimension(DIM_CUSTOMER).drop("batch_id").limit(0)
     return ShopBuild(spark, inputs, upto=k).dimension(DIM_CUSTOMER).drop("batch_id")
 
-
-def raw_columns(source: Source) -> list[str]:
-    return [*source.column_names, *AUDIT_COLUMNS, "batch_id"]
-
-
-RETURN_RAW_COLUMNS = raw_columns(RETURN_SOURCE)

@@ -72,10 +72,6 @@ class DuplicateGrain(RuntimeError):
     """A fact load would write more than one row for a key tuple."""
 
 
-def _fields(pairs) -> list[tuple[str, str]]:
-    return list(pairs)
-
-
 def raw_schema(source: Source) -> T.StructType:
     return struct_of(
         [*source.columns, ("ingestion_time", "timestamp_ntz"), ("record_source", "string"), ("batch_id", "bigint")]

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 from vaultwerk.llm.arrowtext import bounded, text_bytes
 from vaultwerk.llm.stored import stored
 
-ENCODE_BYTES = 24 << 20
+ENCODE_BYTES = 8 << 20
 # Pieces of text whose ids a Python worker remembers between batches.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 # Lengths of the four ids of each control byte.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
@@ -61,14 +62,12 @@ def encode_texts(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.nda
     names = [pieces[u >> 1] if u & 1 else " " + pieces[u >> 1] for u in used]
     new = [name for name in names if name not in memory]
     own = {}
-    for at in range(0, len(new), 50_000):
-        part = new[at : at + 50_000]
+    for at in range(0, len(new), 10_000):
+        part = new[at : at + 10_000]
         for name, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
             own[name] = np.array(found.ids, np.uint32).tobytes()
     ids = [memory.get(name) if name in memory else own[name] for name in names]
-    if len(memory) + len(own) > REMEMBERED:
-        memory.clear()
-    memory.update(own)
+    memory.update(islice(own.items(), max(0, REMEMBERED - len(memory))))  # common pieces come early
     size = np.array([len(x) // 4 for x in ids], np.int64)
     table = np.frombuffer(b"".join(ids), np.uint32)
     out = table[_spans((np.cumsum(size) - size)[code], size[code])]

@@ -14,7 +14,7 @@ def sat_frame(spark, rows):
 
 def run_sat(spark, rows):
     cand = satellite_candidates(sat_frame(spark, rows), SAT_CUSTOMER)
-    got = satellite_history(spark, cand, SAT_CUSTOMER, [1, 2, 3, 4])
+    got = satellite_history(cand, SAT_CUSTOMER)
     return {(r.customer_id, r.hash_diff, r.batch_id) for r in got.collect()}
 
 
@@ -66,3 +66,10 @@ def test_hub_keys_are_exact_and_first_seen(spark, odd_dir):
     for r in hub:
         assert r.customer_hk == hashlib.sha256(r.customer_id.encode()).hexdigest()
     assert len({r.customer_id for r in hub}) == len(hub)
+
+
+def test_key_with_many_conflicting_states(spark):
+    # Sixty loads of up to fifty states each, some repeated from earlier loads.
+    rows = [("hot", b, "n", f"s{(b * b * i) % 97}", None) for b in range(1, 61) for i in range(1, 2 + b % 50)]
+    dicts = [dict(zip(["customer_id", "batch_id", "customer_name", "email", "join_date"], r)) for r in rows]
+    assert run_sat(spark, rows) == satellite(dicts, "customer_id", ["customer_name", "email", "join_date"])

@@ -22,7 +22,9 @@ from vaultwerk.operators.vault import satellite_candidates, satellite_load_batch
 def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.option("mergeSchema", "true").parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -16,8 +16,10 @@ from pyspark.sql.window import Window
 
 from vaultwerk.model import OPEN_END
 
-# Hex digits of the ordering hash that pick a numbering bucket (16^3 buckets).
-SK_BUCKET_DIGITS = 3
+# Hex digits of the ordering hash that pick a numbering bucket (16^5 at most),
+# and of the groups in which the buckets' counts are summed.
+SK_BUCKET_DIGITS = 5
+SK_GROUP_DIGITS = 2
 
 
 def open_end() -> Column:
@@ -61,22 +63,31 @@ def surrogate_keys(versions: DataFrame, order_hk: str, batch_col: str = "batch_i
     """Dense ``sk`` numbering, batch by batch, stable across later loads.
 
     Within a batch, versions are numbered in ``(order_hk, valid_from)``
-    order, after every version of earlier batches. No global sort runs in
-    one task: versions are counted per (batch, hash bucket), the running
-    offsets of that small table are broadcast, and rows are numbered inside
-    their bucket. The result equals ``row_number() over (order by batch,
-    order_hk, valid_from)`` plus ``base``, whatever the partitioning, and
-    a later load never renumbers an earlier version.
+    order, after every version of earlier batches. No global sort runs in one
+    task: versions are counted per (batch, hash bucket), the counts are summed
+    up by batch, by group of buckets and by bucket, and rows are numbered
+    inside their bucket. The result equals ``row_number() over (order by
+    batch, order_hk, valid_from)`` plus ``base``, whatever the partitioning,
+    and a later load never renumbers an earlier version.
     """
-    bucket = F.conv(F.substring(F.col(order_hk), 1, SK_BUCKET_DIGITS), 16, 10).cast("int")
-    tagged = versions.withColumn("_bucket", bucket)
+    tagged = versions.withColumn("_bucket", F.substring(F.col(order_hk), 1, SK_BUCKET_DIGITS))
     counts = tagged.groupBy(batch_col, "_bucket").agg(F.count("*").alias("_n"))
-    # At most (batches x 4096) rows, bounded by the load calendar, so the
-    # running total needs no partitioning and the result is safe to broadcast.
-    running = Window.orderBy(batch_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
+    counts = counts.withColumn("_group", F.substring("_bucket", 1, SK_GROUP_DIGITS))
+    groups = counts.groupBy(batch_col, "_group").agg(F.sum("_n").alias("_n"))
+    batches = groups.groupBy(batch_col).agg(F.sum("_n").alias("_n"))
+
+    def before(rows: DataFrame, out: str, order: str, *part: str) -> DataFrame:
+        w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn(out, F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+
+    offsets = (
+        before(counts, "_c", "_bucket", batch_col, "_group")
+        .join(before(groups, "_b", "_group", batch_col), [batch_col, "_group"])
+        .join(before(batches, "_a", batch_col), batch_col)  # one row per load
+        .select(batch_col, "_bucket", (F.col("_a") + F.col("_b") + F.col("_c")).alias("_offset"))
+    )
     within = Window.partitionBy(batch_col, "_bucket").orderBy(order_hk, "valid_from")
-    numbered = tagged.join(F.broadcast(offsets), [batch_col, "_bucket"]).withColumn(
+    numbered = tagged.join(offsets, [batch_col, "_bucket"]).withColumn(
         "sk", F.col("_offset") + F.row_number().over(within) + (base if base is not None else F.lit(0))
     )
     return numbered.drop("_bucket", "_offset").withColumn("sk", F.col("sk").cast("bigint"))

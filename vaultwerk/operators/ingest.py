@@ -24,14 +24,6 @@ def audit_stamp(df: DataFrame, load_ts: Column, record_source: str) -> DataFrame
     )
 
 
-def quarantine_null_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (valid, quarantined) on whether the key is null.
-
-    Keys are not trimmed: a blank key is valid. Foreign keys are not checked.
-    """
-    return df.filter(F.col(key).isNotNull()), df.filter(F.col(key).isNull())
-
-
 def stage_extract(
     extract: DataFrame,
     source: Source,
@@ -43,16 +35,3 @@ def stage_extract(
     masked = mask_columns(extract, rules)
     stamped = audit_stamp(masked, load_ts, source.name)
     return stamped.select(*source.column_names, *AUDIT_COLUMNS, "batch_id")
-
-
-def raw_and_errors(staged: DataFrame, source: Source) -> tuple[DataFrame, DataFrame]:
-    return quarantine_null_keys(staged, source.key)
-
-
-def ingest_counts(staged: DataFrame, source: Source) -> DataFrame:
-    """Valid and quarantined row counts per batch, repeats included."""
-    is_error = F.col(source.key).isNull()
-    return staged.groupBy("batch_id").agg(
-        F.count(F.when(~is_error, 1)).alias("valid_rows"),
-        F.count(F.when(is_error, 1)).alias("error_rows"),
-    ).withColumn("source", F.lit(source.name))

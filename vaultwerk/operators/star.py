@@ -53,19 +53,19 @@ def satellite_intervals(sat_versions: DataFrame, sat: Satellite, columns: tuple[
     )
 
 
-def _member_of(fact: Fact, part_index: int) -> str:
-    return fact.parts[part_index].satellite.key
-
-
 def fact_versions(
     link_rows: DataFrame,
     sat_versions: dict[str, DataFrame],
     fact: Fact,
     load_ts_of,
     upto: int | None = None,
+    numbered: bool = True,
 ) -> DataFrame:
     """All versions of a fact over the loads up to ``upto``.
 
+    Surrogate keys need a count of all versions first; readers that don't use
+    them pass ``numbered=False``.
+
     ``link_rows`` holds the link's tuples with ``batch_id`` (first load);
     ``sat_versions`` maps satellite names to their versions with
     ``batch_id``. Each tuple is joined by business key, inner, to the
@@ -114,9 +114,10 @@ def fact_versions(
     versions = collapse_runs(joined, link.hk)
     versions = versions.withColumn("valid_from", load_ts_of(F.col("batch_id")))
     versions = with_intervals(versions, link.hk)
-    versions = surrogate_keys(versions, link.hk)
+    if numbered:
+        versions = surrogate_keys(versions, link.hk)
     return versions.select(
-        "sk", *record, "record_hk", "valid_from", "valid_to", "is_current", "batch_id", link.hk
+        *["sk"] * numbered, *record, "record_hk", "valid_from", "valid_to", "is_current", "batch_id", link.hk
     )
 
 

@@ -10,8 +10,7 @@ def cluster_by(df: DataFrame, key: str, files: int) -> DataFrame:
     """Range-partition on ``key`` and sort inside each partition, so each
     written file holds a contiguous key range and ranges do not overlap.
 
-    Range boundaries come from a sample of the keys, so a hot key lands in
-    one file rather than one task holding everything.
+    All rows of one key lie in one file.
     """
     return df.repartitionByRange(max(1, files), F.col(key)).sortWithinPartitions(key)
 

@@ -9,7 +9,7 @@ stored, which is exactly an insert-only merge.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -90,11 +90,6 @@ def satellite_load_batch(candidates: DataFrame, sat: Satellite, stored: DataFram
     return candidates.join(latest, [sat.key, "hash_diff"], "left_anti")
 
 
-# Most states a key may carry into the in-memory fold of its history; keys
-# with more replay their loads batch by batch instead.
-FOLD_MAX_STATES = 100_000
-
-
 def _fold_inserted(candidates: DataFrame, key: str) -> DataFrame:
     """``(key, batch_id, hash_diff)`` a batch-by-batch load inserts, decided by
     folding each key's batches in order inside one JVM expression.
@@ -121,64 +116,28 @@ def _fold_inserted(candidates: DataFrame, key: str) -> DataFrame:
     return folded.select(key, F.col("o.batch_id").alias("batch_id"), F.explode("o.hs").alias("hash_diff"))
 
 
-def satellite_history(
-    spark: SparkSession, candidates: DataFrame, sat: Satellite, batch_ids: list[int]
-) -> DataFrame:
+def satellite_history(candidates: DataFrame, sat: Satellite) -> DataFrame:
     """All versions a batch-by-batch load of ``candidates`` stores.
 
     A key with one state per batch takes a new version exactly when its
     state differs from the one of its previous batch, which a window lag
-    decides for all batches at once. Keys with conflicting states inside a
-    batch (rare) depend on what earlier loads stored: up to
-    ``FOLD_MAX_STATES`` states they fold their batches in order in one
-    expression; beyond that they replay the load batch by batch, with
-    lineage cut by reliable checkpoints, so no key is ever held whole in
-    one task.
+    decides for all batches at once. What a key with conflicting states in
+    some batch stores depends on its earlier loads, so its batches are folded
+    in order, holding the hashes of that one key.
     """
     key = sat.key
-    shape = candidates.groupBy(key).agg(
-        F.count("*").alias("_states"), F.countDistinct("batch_id").alias("_batches")
-    )
-    simple_keys = shape.filter(F.col("_states") == F.col("_batches")).select(key)
-    fold_keys = shape.filter(
-        (F.col("_states") > F.col("_batches")) & (F.col("_states") <= FOLD_MAX_STATES)
-    ).select(key)
-    replay_keys = shape.filter(F.col("_states") > FOLD_MAX_STATES).select(key)
-
-    simple = candidates.join(simple_keys, key, "left_semi")
-    w = Window.partitionBy(key).orderBy("batch_id")
-    simple_versions = (
-        simple.withColumn("_prev", F.lag("hash_diff").over(w))
-        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_diff")))
-        .drop("_prev")
+    per_batch = Window.partitionBy(key, "batch_id")
+    per_key = Window.partitionBy(key)
+    flagged = candidates.withColumn("_n", F.count("*").over(per_batch)).withColumn("_conflict", F.max("_n").over(per_key) > 1)
+    w = Window.partitionBy(key).orderBy("batch_id", "hash_diff")
+    simple = (
+        flagged.withColumn("_prev", F.lag("hash_diff").over(w))
+        .filter(~F.col("_conflict") & (F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_diff"))))
+        .select(candidates.columns)
     )
-
-    folding = candidates.join(fold_keys, key, "left_semi")
-    fold_versions = folding.join(_fold_inserted(folding, key), [key, "batch_id", "hash_diff"], "left_semi")
-
-    result = simple_versions.unionByName(fold_versions)
-    for part in _replay(candidates.join(replay_keys, key, "left_semi"), sat, batch_ids):
-        result = result.unionByName(part)
-    return result
-
-
-def _replay(replay: DataFrame, sat: Satellite, batch_ids: list[int]) -> list[DataFrame]:
-    """Load ``replay`` batch by batch against the latest stored states."""
-    key = sat.key
-    present = {r.batch_id for r in replay.select("batch_id").distinct().collect()}
-    if not present:
-        return []
-    replay = replay.checkpoint()
-    stored: DataFrame | None = None
-    parts = []
-    for b in [b for b in batch_ids if b in present]:
-        inserted = satellite_load_batch(replay.filter(F.col("batch_id") == b), sat, stored).checkpoint()
-        parts.append(inserted)
-        now = inserted.select(key, "hash_diff", "batch_id")
-        stored = now if stored is None else stored.unionByName(now)
-        # Only each key's latest states matter to later batches.
-        stored = latest_states(stored, key).withColumn("batch_id", F.lit(b).cast("bigint")).checkpoint()
-    return parts
+    folding = flagged.filter("_conflict").select(candidates.columns)
+    kept = _fold_inserted(folding.select(key, "batch_id", "hash_diff"), key)
+    return simple.unionByName(folding.join(kept, [key, "batch_id", "hash_diff"], "left_semi"))
 
 
 def finish_satellite(versions: DataFrame, sat: Satellite, load_ts_of) -> DataFrame:
@@ -207,11 +166,3 @@ def change_counts(candidates: DataFrame, versions: DataFrame, key: str) -> DataF
         F.count(F.when(is_changed, 1)).alias("changed_keys"),
         F.count(F.when(~is_new & ~is_changed, 1)).alias("unchanged_keys"),
     )
-
-
-def null_safe_equal(cols: list[str], left: DataFrame, right: DataFrame) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond

@@ -9,42 +9,30 @@ from vaultwerk.model import FACT_RETURNS, ORDER_SOURCE
 from vaultwerk.plans.build import ShopBuild
 from vaultwerk.sources.extracts import ShopInputs
 
-# HyperLogLog++ target relative standard deviation: 1 %, so 95 % of
-# estimates fall within 2 % and 5 % means five standard deviations.
-DISTINCT_RSD = 0.01
-# Months whose estimate is below this are recounted exactly: it sits far
-# enough above 1,000 that a 5 % error cannot hide a month under 1,000.
-EXACT_BELOW = 1_100
+# A theta sketch is exact up to 2^14 distinct values; beyond, its relative
+# standard error is 1 / sqrt(2^14) = 0.8 %.
+THETA_LOG_ENTRIES = 14
 # Rank accuracy of the quantile sketch: 1 / 10,000 of the group's rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 
 
 def approx_active_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Distinct ordering customers per month: a HyperLogLog++ sketch per
-    month, with small months counted exactly."""
+    """Distinct ordering customers per month from one theta sketch per month."""
     orders = (
         ShopInputs(spark, sf_dir)
         .extract(ORDER_SOURCE)
         .filter(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
         .select(F.trunc("order_date", "month").alias("month"), "customer_id")
     )
-    estimate = orders.groupBy("month").agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("approx"))
-    small = estimate.filter(F.col("approx") < EXACT_BELOW).select("month")
-    exact = (
-        orders.join(small, "month", "left_semi")
-        .groupBy("month")
-        .agg(F.countDistinct("customer_id").alias("exact"))
-    )
-    return estimate.join(exact, "month", "left").select(
-        "month", F.coalesce("exact", "approx").cast("bigint").alias("customers")
-    )
+    sketch = F.theta_sketch_agg("customer_id", THETA_LOG_ENTRIES)
+    return orders.groupBy("month").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("customers"))
 
 
 def approx_refund_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of refunds per product category from
     a mergeable quantile sketch; every value returned is an actual refund."""
-    returns = ShopBuild.from_folder(spark, sf_dir).fact(FACT_RETURNS)
+    returns = ShopBuild.from_folder(spark, sf_dir).fact(FACT_RETURNS, numbered=False)
     current = returns.filter(F.col("is_current") & F.col("refund_amount").isNotNull())
     out = current.groupBy("category").agg(
         F.count("*").alias("refunds"),

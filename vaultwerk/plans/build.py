@@ -8,8 +8,6 @@ use the same operators and give the same rows.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,6 @@ from vaultwerk.model import (
     HUBS,
     LINKS,
     SATELLITES,
-    SOURCES,
     Dimension,
     Fact,
     Hub,
@@ -49,7 +46,6 @@ class ShopBuild:
         self.inputs = inputs
         self.calendar = inputs.calendar
         self.upto = upto if upto is not None else max(self.calendar.ids)
-        self.batch_ids = [b.batch_id for b in self.calendar.upto(self.upto)]
         self._sat_cache: dict[str, DataFrame] = {}
 
     @classmethod
@@ -82,7 +78,7 @@ class ShopBuild:
     def satellite(self, sat: Satellite) -> DataFrame:
         """Satellite rows with ``batch_id``; computed once per build."""
         if sat.name not in self._sat_cache:
-            versions = satellite_history(self.spark, self.candidates(sat), sat, self.batch_ids)
+            versions = satellite_history(self.candidates(sat), sat)
             # Facts and dimensions read a satellite several times: keep it
             # once, in the checkpoint folder, instead of re-deriving it.
             self._sat_cache[sat.name] = finish_satellite(versions, sat, self.load_ts_of).checkpoint()
@@ -113,12 +109,9 @@ class ShopBuild:
     def sat_versions_for(self, fact: Fact) -> dict[str, DataFrame]:
         return {p.satellite.name: self.satellite(p.satellite) for p in fact.parts}
 
-    def fact(self, fact: Fact) -> DataFrame:
-        return fact_versions(self.link(fact.link), self.sat_versions_for(fact), fact, self.load_ts_of)
+    def fact(self, fact: Fact, numbered: bool = True) -> DataFrame:
+        """All versions of a fact; without ``sk`` unless ``numbered``."""
+        return fact_versions(self.link(fact.link), self.sat_versions_for(fact), fact, self.load_ts_of, numbered=numbered)
 
     def grain_check(self, fact: Fact) -> DataFrame:
         return grain_duplicates(self.link(fact.link), self.sat_versions_for(fact), fact, self.upto)
-
-    @cached_property
-    def sources(self) -> tuple[Source, ...]:
-        return SOURCES

@@ -7,12 +7,13 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from vaultwerk.model import CUSTOMER_SOURCE, DIM_CUSTOMER, DIMENSIONS, FACT_ORDERS, FACTS, HUBS, LINKS, SATELLITES, SOURCES
+from vaultwerk.model import CUSTOMER_SOURCE, ORDER_SOURCE, DIM_CUSTOMER, DIMENSIONS, FACT_ORDERS, FACTS, HUBS, LINKS, SATELLITES, SOURCES
 from vaultwerk.operators.lifecycle import erase_rows, nullify_subjects as nullify_rows, retain_after
 from vaultwerk.operators.tables import cluster_by, remove_path
 from vaultwerk.plans.build import ShopBuild
-from vaultwerk.plans.warehouse import Warehouse
+from vaultwerk.plans.warehouse import STAR_DATABASE, Warehouse
 from vaultwerk.session import scratch_path
 from vaultwerk.sources.extracts import ShopInputs
 
@@ -37,9 +38,8 @@ def ingest_batch(spark: SparkSession, sf_dir: str, n: int | None = None) -> Data
             entry[0] = r["inserted_rows"]
         else:
             entry[1] = r["inserted_rows"]
-    by_short = {s.short: s.name for s in SOURCES}
     return spark.createDataFrame(
-        [(by_short[k], n, v[0], v[1]) for k, v in out.items()],
+        [(k, n, v[0], v[1]) for k, v in out.items()],
         "source string, batch_id bigint, valid_rows bigint, error_rows bigint",
     )
 
@@ -100,7 +100,7 @@ def load_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh, n = _loaded(spark, sf_dir, None)
-    return wh.publish(upto=n)
+    return wh.published()
 
 
 def current_customer_view(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,30 +114,21 @@ def cluster_orders(spark: SparkSession, sf_dir: str, n: int | None = None, rows_
     n = n if n is not None else _last(spark, sf_dir)
     wh = Warehouse.in_scratch(spark, sf_dir)
     wh.ingest(n)
-    raw = wh.read("raw_order", only=n)
+    raw = wh.read(f"raw_{ORDER_SOURCE.name}", only=n)
     files = max(1, math.ceil(raw.count() / rows_per_file))
     target = scratch_path(spark, "clustered-orders")
     cluster_by(raw, "order_id", files).write.parquet(target)
     return spark.read.parquet(target).select(*raw.columns)
 
 
-def _customer_tables(wh: Warehouse) -> list[str]:
-    names = []
-    for name, schema in wh.schemas.items():
-        if name.startswith("_"):
-            continue
-        if "customer_id" in schema.fieldNames():
-            names.append(name)
-    return names
-
-
 def erase_subjects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove every row naming an erased subject from all tables.
 
     Each affected table is rewritten, batch by batch, to a new warehouse
     root; the subjects are recorded there so later ingests drop them too;
-    the old root, written by this run, is removed so no earlier copy stays
-    readable.
+    the catalog tables are published anew from there, and the old root, written
+    by this run, is removed so no earlier copy stays readable. Load history
+    keeps the last surrogate keys, so none is given out again.
     """
     wh, n = _loaded(spark, sf_dir, None)
     requests = wh.inputs.erasure_requests()
@@ -145,14 +136,14 @@ def erase_subjects(spark: SparkSession, sf_dir: str) -> DataFrame:
     new = Warehouse(spark, scratch_path(spark, "warehouse-erased"), wh.inputs)
     stats = []
     for name, schema in wh.schemas.items():
-        if name in ("_erased",):
+        if name in ("_erased", "_audit"):
             continue
         df = wh._read_all(name)
         before = df.count()
         if "customer_id" in schema.fieldNames():
             df = erase_rows(df, subjects, "customer_id")
         df.write.partitionBy("batch_id").mode("overwrite").parquet(new.path(name))
-        if name.startswith("_"):
+        if name == "pit_customer":
             continue
         after_df = new._read_all(name)
         after = after_df.count()
@@ -161,6 +152,21 @@ def erase_subjects(spark: SparkSession, sf_dir: str) -> DataFrame:
     subjects.withColumn("batch_id", F.lit(n).cast("bigint")).write.partitionBy("batch_id").mode("overwrite").parquet(
         new.path("_erased")
     )
+    after = spark.createDataFrame([(s[0], s[2]) for s in stats], "table_name string, _rows bigint")
+    keys = {d.name: d.satellite.key for d in DIMENSIONS} | {f.name: f.link.hk for f in FACTS}
+    current = spark.createDataFrame(
+        [(name, new._read_all(name).select(key).distinct().count()) for name, key in keys.items()], "table_name string, _current bigint"
+    )
+    latest = F.col("batch_id") == F.max("batch_id").over(Window.partitionBy("table_name"))
+    history = (
+        wh.read("_audit").withColumn("_latest", latest).join(after, "table_name", "left").join(current, "table_name", "left")
+        .withColumn("total_rows", F.when(F.col("_latest"), F.col("_rows")).otherwise(F.col("total_rows")))
+        .withColumn("current_rows", F.when(F.col("_latest"), F.col("_current")).otherwise(F.col("current_rows")))
+    )
+    history.select(wh.schemas["_audit"].fieldNames()).write.partitionBy("batch_id").parquet(new.path("_audit"))
+    new.publish(upto=n)
+    if spark.catalog.tableExists(f"{STAR_DATABASE}.current_customer"):
+        new.create_current_customer_view()
     remove_path(spark, wh.root)
     return spark.createDataFrame(stats, "table_name string, rows_before bigint, rows_after bigint, subject_rows_after bigint")
 
@@ -169,8 +175,8 @@ def pii_leak_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows of every written string column equal to a plaintext customer name
     or email from the extracts.
 
-    All (table, column, value) cells are stacked into one frame and matched
-    against the plaintext values in a single join.
+    Cells are counted per (table, column, value) before they are matched
+    against the plaintext values, so constants cost one row.
     """
     wh, n = _loaded(spark, sf_dir, None)
     extract = wh.inputs.extract(CUSTOMER_SOURCE)
@@ -183,7 +189,7 @@ def pii_leak_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     cells = None
     grid = []
     for name, schema in wh.schemas.items():
-        if name.startswith("_"):
+        if name.startswith("_") or name == "pit_customer":
             continue
         df = wh.read(name, upto=n)
         for f in schema.fields:
@@ -192,7 +198,8 @@ def pii_leak_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
             grid.append((name, f.name))
             part = df.select(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.col(f.name).alias("v"))
             cells = part if cells is None else cells.unionByName(part)
-    leaks = cells.join(plain, "v", "left_semi").groupBy("table_name", "column_name").agg(F.count("*").alias("leaks"))
+    cells = cells.groupBy("table_name", "column_name", "v").agg(F.count("*").alias("n"))
+    leaks = cells.join(plain, "v", "left_semi").groupBy("table_name", "column_name").agg(F.sum("n").alias("leaks"))
     grid_df = spark.createDataFrame(grid, "table_name string, column_name string")
     return grid_df.join(leaks, ["table_name", "column_name"], "left").na.fill(0, ["leaks"])
 

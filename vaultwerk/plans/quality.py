@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vaultwerk.model import CUSTOMER_SOURCE, ORDER_SOURCE, PRODUCT_SOURCE, RETURN_SOURCE, SOURCES
+from vaultwerk.model import CUSTOMER_SOURCE, HUBS, LINKS, ORDER_SOURCE, PRODUCT_SOURCE, RETURN_SOURCE, SOURCES
+from vaultwerk.plans.build import ShopBuild
 from vaultwerk.sources.extracts import ShopInputs
 
 
@@ -165,3 +168,29 @@ def latest_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
         .filter("_rk = 1")
         .select("customer_id", "customer_name", "email", "join_date", F.col("batch_id").alias("last_batch_id"))
     )
+
+
+def link_hub_integrity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per link and member with a hub: rows, null members, and members that the hub lacks.
+
+    Members are counted per value first, so a hot key costs one row in the join.
+    """
+    build = ShopBuild.from_folder(spark, sf_dir)
+    hubs = {hub.key: hub for hub in HUBS}
+    keys = reduce(DataFrame.unionByName, [
+        build.hub(hub).select(F.lit(key).alias("member"), F.col(key).alias("value"), F.lit(True).alias("_known"))
+        for key, hub in hubs.items()
+    ])
+    members = reduce(DataFrame.unionByName, [
+        build.link(link).select(
+            F.lit(link.name).alias("link_name"),
+            F.explode(F.array(*[F.struct(F.lit(m).alias("member"), F.col(m).alias("value")) for m in link.members if m in hubs])).alias("m"),
+        ).select("link_name", "m.*")
+        for link in LINKS
+    ])
+    counted = members.groupBy("link_name", "member", "value").agg(F.count("*").alias("n"))
+    return counted.join(keys, ["member", "value"], "left").groupBy("link_name", "member").agg(
+        F.sum("n").alias("link_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_members"),
+        F.sum(F.when(F.col("value").isNotNull() & F.col("_known").isNull(), F.col("n")).otherwise(0)).alias("missing_in_hub"),
+    )

@@ -30,19 +30,22 @@ def _current(df: DataFrame) -> DataFrame:
 
 
 def current_orders(build: ShopBuild) -> DataFrame:
-    return _current(build.fact(FACT_ORDERS))
+    return _current(build.fact(FACT_ORDERS, numbered=False))
 
 
 def current_returns(build: ShopBuild) -> DataFrame:
-    return _current(build.fact(FACT_RETURNS))
+    return _current(build.fact(FACT_RETURNS, numbered=False))
 
 
 def revenue_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Order lines, units and revenue per product category (current facts)."""
+    """Order lines, units and revenue per product category (current facts).
+
+    A line without quantity or price adds to neither units nor revenue.
+    """
     orders = current_orders(ShopBuild.from_folder(spark, sf_dir))
     return orders.groupBy("category").agg(
         F.count("*").alias("order_lines"),
-        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(F.when(F.col("price").isNotNull(), F.col("quantity"))).cast("bigint").alias("units"),
         F.sum(_line_revenue()).alias("revenue"),
     )
 
@@ -237,3 +240,17 @@ def order_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.join(first, ["order_id", "first_load"]).join(last, ["order_id", "last_load"]).select(
         "order_id", "versions", "first_load", "last_load", "first_quantity", "last_quantity"
     )
+
+
+def fact_orders_changes(spark: SparkSession, sf_dir: str, since: int = 5, upto: int = 8) -> DataFrame:
+    """Order facts that changed between two loads, with their content after the later one.
+
+    A tuple back at its content of load ``since`` is left out.
+    """
+    versions = ShopBuild.from_folder(spark, sf_dir, upto=upto).fact(FACT_ORDERS, numbered=False)
+    before = F.when(F.col("batch_id") <= since, F.col("batch_id"))
+    old = F.max_by("record_hk", before).over(Window.partitionBy(FACT_ORDERS.link.hk))
+    changed = _current(versions.withColumn("_old", old)).filter(F.col("_old").isNull() | (F.col("_old") != F.col("record_hk")))
+    return changed.select(
+        F.when(F.col("_old").isNull(), "insert").otherwise("update").alias("change"), *FACT_ORDERS.record, "record_hk"
+    )

@@ -141,7 +141,7 @@ def change_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     parts = None
     for sat in SATELLITES:
         cand = build.candidates(sat)
-        versions = satellite_history(spark, cand, sat, build.batch_ids)
+        versions = satellite_history(cand, sat)
         counts = change_counts(cand, versions, sat.key).withColumn("table_name", F.lit(sat.name))
         parts = counts if parts is None else parts.unionByName(counts)
     out = grid.join(parts, ["table_name", "batch_id"], "left").na.fill(

@@ -12,7 +12,8 @@ Layout under one root folder, one ``batch_id=N`` directory per load:
 
 Readers see only audited batches, so output of an interrupted batch is
 invisible, and reloading a batch overwrites its directories. Each batch's
-steps run in the fixed order ingest, vault, star.
+steps run in the fixed order ingest, vault, star. A step that a batch does not
+list is made up for by the next batch that lists it, one load at a time.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ from vaultwerk.operators.history import one_per_load, surrogate_keys, with_inter
 from vaultwerk.operators.ingest import AUDIT_COLUMNS, stage_extract
 from vaultwerk.operators.pit import pit_table
 from vaultwerk.operators.vault import hub_load, link_load, satellite_candidates, satellite_load_batch
-from vaultwerk.sources.extracts import STEP_ORDER, ShopInputs
+from vaultwerk.sources.extracts import STEP_ORDER, ShopInputs, stored_or_empty
 from vaultwerk.session import scratch_path
 
 log = logging.getLogger(__name__)
@@ -61,6 +62,7 @@ AUDIT_SCHEMA = struct_of(
         ("total_rows", "bigint"),
         ("closed_versions", "bigint"),
         ("current_rows", "bigint"),
+        ("last_sk", "bigint"),
         ("batch_id", "bigint"),
     )
 )
@@ -145,8 +147,8 @@ class Warehouse:
         self.calendar = inputs.calendar
         self.schemas: dict[str, T.StructType] = {}
         for s in SOURCES:
-            self.schemas[f"raw_{s.short}"] = raw_schema(s)
-            self.schemas[f"error_{s.short}"] = raw_schema(s)
+            self.schemas[f"raw_{s.name}"] = raw_schema(s)
+            self.schemas[f"error_{s.name}"] = raw_schema(s)
         for h in HUBS:
             self.schemas[h.name] = hub_schema(h)
         for link in LINKS:
@@ -175,11 +177,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def _read_all(self, table: str) -> DataFrame:
-        schema = self.schemas[table]
-        try:
-            return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return stored_or_empty(self.spark, self.path(table), self.schemas[table])
 
     def last_loaded(self) -> int | None:
         """The last batch whose audit rows were written."""
@@ -200,7 +198,9 @@ class Warehouse:
         try:
             self.spark.read.parquet(f"{self.path(table)}/batch_id={batch}")
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def _write_batch(self, table: str, df: DataFrame, batch: int, always: bool = False) -> int:
@@ -236,7 +236,7 @@ class Warehouse:
                     extract = extract.join(erased, "customer_id", "left_anti")
                 staged = stage_extract(extract, source, policy.get(source.name, {}), F.lit(load_ts))
                 key = F.col(source.key)
-                name = f"{'error' if errors else 'raw'}_{source.short}"
+                name = f"{'error' if errors else 'raw'}_{source.name}"
                 n = self._write_batch(name, staged.filter(key.isNull() if errors else key.isNotNull()), batch, True)
                 return name, n
             return task
@@ -244,13 +244,13 @@ class Warehouse:
         written = dict(_concurrently([one(s, e) for s in SOURCES for e in (False, True)]))
         audit = []
         for source in SOURCES:
-            rows = written[f"raw_{source.short}"] + written[f"error_{source.short}"]
-            for name in (f"raw_{source.short}", f"error_{source.short}"):
+            rows = written[f"raw_{source.name}"] + written[f"error_{source.name}"]
+            for name in (f"raw_{source.name}", f"error_{source.name}"):
                 audit.append(self._audit_row(name, "ingest", batch, rows, written[name], written[name]))
         return audit
 
     def _raw_batch(self, source: Source, batch: int) -> DataFrame:
-        df = self.read(f"raw_{source.short}", only=batch)
+        df = self.read(f"raw_{source.name}", only=batch)
         return df.withColumn("batch_id", F.lit(batch).cast("bigint"))
 
     def _running(self) -> dict[str, tuple[int, int]]:
@@ -272,7 +272,7 @@ class Warehouse:
         load_ts_of = self.calendar.load_ts_of
         raw = {s.name: self._raw_batch(s, batch) for s in SOURCES}
         source_rows = dict(_concurrently(
-            [(lambda s=s: (s.name, self.read(f"raw_{s.short}", only=batch).count())) for s in SOURCES]
+            [(lambda s=s: (s.name, self.read(f"raw_{s.name}", only=batch).count())) for s in SOURCES]
         ))
 
         def hub_task(hub):
@@ -305,9 +305,10 @@ class Warehouse:
         w = Window.partitionBy(sat.key).orderBy(F.col("batch_id").desc())
         return v.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").drop("_rk")
 
-    def _next_sk_base(self, table: str, batch: int):
-        row = self.read(table, upto=batch - 1).agg(F.max("sk").alias("m")).first()
-        return F.lit(int(row.m or 0)).cast("bigint")
+    def _last_sk(self, table: str, batch: int) -> int:
+        """The highest surrogate key given out before ``batch``, even if its row is gone."""
+        audit = self.read("_audit", upto=batch - 1).filter(F.col("table_name") == table)
+        return audit.agg(F.max("last_sk").alias("m")).first().m or 0
 
     def _dimension_batch(self, dim: Dimension, batch: int) -> dict:
         sat = dim.satellite
@@ -322,12 +323,13 @@ class Warehouse:
         changed = j.filter(F.col("_cur").isNull() | (F.col("_cur") != F.col("record_hk")))
         closed = changed.filter(F.col("_cur").isNotNull())
         changed = changed.withColumn("valid_from", F.col("load_ts")).withColumn("batch_id", F.lit(batch).cast("bigint"))
-        numbered = surrogate_keys(changed, sat.hk, base=self._next_sk_base(dim.name, batch))
+        last_sk = self._last_sk(dim.name, batch)
+        numbered = surrogate_keys(changed, sat.hk, base=F.lit(last_sk))
         n_closed = closed.count()
         n = self._write_batch(dim.name, numbered, batch)
         total = self._grow(dim.name, n, n_closed)
         return self._audit_row(dim.name, "star", batch, None, n, total, closed=n_closed,
-                               current=self._pending[dim.name][1])
+                               current=self._pending[dim.name][1], last_sk=last_sk + n)
 
     def _fact_batch(self, fact: Fact, batch: int) -> dict:
         link = fact.link
@@ -344,9 +346,6 @@ class Warehouse:
             sat = part.satellite
             asof = self._sat_as_of(sat, batch).select(F.col(sat.key).alias(f"_k{i}"), *part.columns)
             joined = joined.join(asof, joined[sat.key] == asof[f"_k{i}"]).drop(f"_k{i}")
-        dupes = joined.groupBy(*link.members).count().filter("count > 1")
-        if not dupes.isEmpty():
-            raise DuplicateGrain(f"{fact.name}: batch {batch} would write duplicate key tuples")
         joined = joined.withColumn("record_hk", hash_columns(joined, fact.record))
         stored = self.read(fact.name, upto=batch - 1)
         w = Window.partitionBy(link.hk).orderBy(F.col("valid_from").desc())
@@ -360,11 +359,15 @@ class Warehouse:
             {"valid_from": F.lit(self.calendar.load_ts(batch)).cast("timestamp_ntz"),
              "batch_id": F.lit(batch).cast("bigint")}
         )
-        numbered = surrogate_keys(changed, link.hk, base=self._next_sk_base(fact.name, batch))
+        last_sk = self._last_sk(fact.name, batch)
+        numbered = surrogate_keys(changed, link.hk, base=F.lit(last_sk))
         n = self._write_batch(fact.name, numbered, batch)
+        written = self._read_all(fact.name).filter(F.col("batch_id") == batch)
+        if n and not written.groupBy(*link.members).count().filter("count > 1").isEmpty():
+            raise DuplicateGrain(f"{fact.name}: batch {batch} has several rows for a key tuple")
         total = self._grow(fact.name, n, n_closed)
         return self._audit_row(fact.name, "star", batch, None, n, total, closed=n_closed,
-                               current=self._pending[fact.name][1])
+                               current=self._pending[fact.name][1], last_sk=last_sk + n)
 
     def star(self, batch: int, publish: bool = True) -> list[dict]:
         """Version the dimensions and facts, compute the customer PIT at the
@@ -383,17 +386,17 @@ class Warehouse:
             self.publish(upto=batch)
         return audit
 
-    def _audit_row(self, table, step, batch, source_rows, inserted, total, closed=None, current=None) -> dict:
+    def _audit_row(self, table, step, batch, source_rows, inserted, total, closed=None, current=None, last_sk=None) -> dict:
         return {
             "table_name": table, "step": step, "load_ts": self.calendar.load_ts(batch),
             "source_rows": source_rows, "inserted_rows": inserted, "total_rows": total,
-            "closed_versions": closed, "current_rows": current, "batch_id": batch,
+            "closed_versions": closed, "current_rows": current, "last_sk": last_sk, "batch_id": batch,
         }
 
-    def _write_audit(self, batch: int, rows: list[dict]) -> None:
+    def _write_audit(self, batch: int, rows: list[dict], mode: str = "overwrite") -> None:
         cols = [f.name for f in AUDIT_SCHEMA.fields]
         df = self.spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], AUDIT_SCHEMA)
-        df.drop("batch_id").coalesce(1).write.mode("overwrite").parquet(f"{self.path('_audit')}/batch_id={batch}")
+        df.drop("batch_id").coalesce(1).write.mode(mode).parquet(f"{self.path('_audit')}/batch_id={batch}")
 
     # Runs ------------------------------------------------------------------
     def load_batch(self, batch: int, publish: bool = True) -> list[dict]:
@@ -409,16 +412,23 @@ class Warehouse:
         unknown = steps - set(STEP_ORDER)
         if unknown:
             raise ValueError(f"batch {batch} lists unknown steps {sorted(unknown)}")
-        self._pending: dict[str, tuple[int, int]] = {}
+        done = {step: set() for step in STEP_ORDER}
+        for row in self.read("_audit").select("step", "batch_id").distinct().collect():
+            done[row.step].add(row.batch_id)
         audit: list[dict] = []
+        ready = {b.batch_id for b in self.calendar.upto(batch)}
         for step in STEP_ORDER:
-            if step in steps:
-                if step == "star":
-                    audit += self.star(batch, publish=publish)
+            for b in sorted(ready - done[step]) if step in steps else []:
+                self._pending = {}
+                rows = self.star(b, publish=publish and b == batch) if step == "star" else getattr(self, step)(b)
+                self._running().update(self._pending)
+                done[step].add(b)
+                if b == batch:
+                    audit += rows
                 else:
-                    audit += getattr(self, step)(batch)
+                    self._write_audit(b, rows, "append")
+            ready = done[step]
         self._write_audit(batch, audit)
-        self._running().update(self._pending)
         return audit
 
     def run(self, upto: int | None = None) -> DataFrame:
@@ -431,9 +441,10 @@ class Warehouse:
         last = self.last_loaded() or 0
         todo = [b.batch_id for b in self.calendar.upto(upto) if b.batch_id > last]
         for b in todo:
-            # Catalog copies are replaced by every publish, so within one run
-            # only the last star step publishes.
-            self.load_batch(b, publish=(b == todo[-1]))
+            self.load_batch(b, publish=False)
+        # Every publish replaces the catalog copies, so a run publishes once.
+        if any("star" in self.calendar.batch(b).steps for b in todo):
+            self.publish(upto=upto)
         return self.audit(upto)
 
     def audit(self, upto: int | None = None) -> DataFrame:
@@ -460,13 +471,17 @@ class Warehouse:
         star tables, every version included. The copies are external tables
         under the warehouse root, so they live in shared storage."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        rows = []
         for name in [d.name for d in DIMENSIONS] + [f.name for f in FACTS]:
             df = self.table(name, upto=upto)
             df.write.mode("overwrite").option("path", f"{self.root}/published/{database}/{name}").saveAsTable(
                 f"{database}.{name}"
             )
-            rows.append((name, self.spark.table(f"{database}.{name}").count()))
+        return self.published(database)
+
+    def published(self, database: str = STAR_DATABASE) -> DataFrame:
+        """The published tables and their numbers of rows."""
+        names = [d.name for d in DIMENSIONS] + [f.name for f in FACTS]
+        rows = [(name, self.spark.table(f"{database}.{name}").count()) for name in names]
         return self.spark.createDataFrame(rows, "table_name string, rows bigint")
 
     def create_current_customer_view(self, database: str = STAR_DATABASE) -> str:
@@ -483,6 +498,7 @@ class Warehouse:
             FROM (
               SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY valid_from DESC) AS version_rank
               FROM parquet.`{path}`
+              WHERE batch_id <= (SELECT max(batch_id) FROM parquet.`{self.path("_audit")}`)
             ) WHERE version_rank = 1
             """
         )

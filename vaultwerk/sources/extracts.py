@@ -2,9 +2,9 @@
 
 Extracts are read with a declared schema and rejected when the stored
 columns or types differ: a re-inferred type would silently change hash text
-(``120`` versus ``120.0``). The load calendar and the masking policy are
-small configuration tables; they are size-checked and brought to the
-driver, where they steer the load.
+(``120`` versus ``120.0``). The load calendar (one row per load) and
+the masking rules of the modelled sources are settings; they are brought to
+the driver, where they steer the load.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,10 +28,6 @@ ERASURE_SCHEMA = struct_of(
     (("request_id", "bigint"), ("customer_id", "string"), ("requested_at", "timestamp_ntz"), ("action", "string"))
 )
 
-# Bounds on configuration tables brought to the driver.
-MAX_CALENDAR_ROWS = 100_000
-MAX_POLICY_ROWS = 10_000
-
 STEP_ORDER = ("ingest", "vault", "star")
 
 
@@ -44,6 +41,16 @@ def _same_shape(actual: T.StructType, expected: T.StructType) -> bool:
     return sorted(got) == sorted(want)
 
 
+def stored_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table kept as partition folders under ``path``; empty only if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` and check it against ``schema``."""
     df = spark.read.parquet(path)
@@ -83,10 +90,7 @@ class LoadCalendar:
     @classmethod
     def from_frame(cls, df: DataFrame) -> LoadCalendar:
         df = check_frame(df, CALENDAR_SCHEMA, "load calendar")
-        rows = df.limit(MAX_CALENDAR_ROWS + 1).collect()
-        if len(rows) > MAX_CALENDAR_ROWS:
-            raise ValueError(f"load calendar has more than {MAX_CALENDAR_ROWS} batches")
-        return cls(Batch(r.batch_id, r.load_ts, tuple(r.steps or ())) for r in rows)
+        return cls(Batch(r.batch_id, r.load_ts, tuple(r.steps or ())) for r in df.collect())  # one row per load
 
     @property
     def ids(self) -> list[int]:
@@ -124,11 +128,9 @@ class LoadCalendar:
 
 
 def read_pii_rules(df: DataFrame) -> dict[str, dict[str, str]]:
-    """Masking policy as ``{source: {column: method}}``."""
+    """Masking policy of the modelled sources as ``{source: {column: method}}``."""
     df = check_frame(df, PII_RULES_SCHEMA, "pii rules")
-    rows = df.orderBy("rule_id").limit(MAX_POLICY_ROWS + 1).collect()
-    if len(rows) > MAX_POLICY_ROWS:
-        raise ValueError(f"masking policy has more than {MAX_POLICY_ROWS} rules")
+    rows = df.filter(F.col("source").isin([s.name for s in SOURCES])).orderBy("rule_id").collect()
     policy: dict[str, dict[str, str]] = {}
     for r in rows:
         policy.setdefault(r.source, {})[r.column_name] = r.method

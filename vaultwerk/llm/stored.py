@@ -14,5 +14,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     prune columns as from any Parquet table.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    # Small row groups keep writers of wide binary columns within their memory.
+    df.write.option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

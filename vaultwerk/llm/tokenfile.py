@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,16 +23,81 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultwerk.llm.arrowtext import bounded, text_bytes
+from vaultwerk.llm.arrowtext import bounded, text_bytes, word_hashes
 from vaultwerk.llm.stored import stored
 
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 # Pieces of text whose ids a Python worker remembers between batches.
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 # Lengths of the four ids of each control byte.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
-_tokenizers: dict[bytes, tuple] = {}
+_encoders: dict[bytes, Encoder] = {}
+
+
+class Encoder:
+    """A tokenizer that remembers the ids of the pieces it has encoded.
+
+    Pieces are known by a 64-bit hash, in arrays, so a million of them take
+    some 40 MB.
+    """
+
+    def __init__(self, definition: bytes):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition.decode())
+        self.tokenizer.encode_special_tokens = True
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[-1]
+        self.keys, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.starts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of each text's ids."""
+        ids, sizes = [np.zeros(0, np.uint32)], []
+        for at in range(0, len(texts), 10_000):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + 10_000].to_pylist(), add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.concatenate(ids), np.array(sizes, np.int64)
+
+    def encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, but faster for many short pieces without white space inside.
+
+        They are encoded as lines, a hundred at a time, and told apart by the line
+        end's id. Should a tokenizer join line ends to other characters, the
+        numbers don't match and each piece is encoded alone.
+        """
+        plain = pc.match_substring_regex(pieces, r"^ ?[^\s\p{Z}\x{0B}\x{85}]+$").to_numpy(zero_copy_only=False)
+        lines = np.flatnonzero(plain)
+        texts = ["\n".join(pieces.take(pa.array(part)).to_pylist()) + "\n" for part in np.split(lines, range(100, len(lines), 100))]
+        ids, _ = self.encode(pa.array(texts, pa.string()))
+        ends = np.flatnonzero(ids == self.line_end)
+        if len(ends) != len(lines) or not len(lines):
+            return self.encode(pieces)
+        rest = np.flatnonzero(~plain)
+        more, size = self.encode(pieces.take(pa.array(rest)))
+        sizes, starts = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+        sizes[lines], starts[lines] = np.diff(ends, prepend=-1) - 1, np.concatenate([[0], ends[:-1] + 1])
+        sizes[rest], starts[rest] = size, len(ids) + np.cumsum(size) - size
+        return np.concatenate([ids, more])[_spans(starts, sizes)], sizes
+
+    def pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A table of ids, and each distinct piece's start and size in it."""
+        keys = word_hashes(pieces)
+        at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        known = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        new = np.flatnonzero(~known)
+        ids, size = self.encode_pieces(pieces.take(pa.array(new)))
+        table = np.concatenate([self.ids, ids])
+        starts, sizes = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        starts[known], sizes[known] = self.starts[at[known]], self.sizes[at[known]]
+        starts[new], sizes[new] = len(self.ids) + np.cumsum(size) - size, size
+        if len(self.keys) < REMEMBERED and len(new):  # common pieces come early
+            order = np.argsort(merged := np.concatenate([self.keys, keys[new]]))
+            self.keys, self.ids = merged[order], table
+            self.starts = np.concatenate([self.starts, starts[new]])[order]
+            self.sizes = np.concatenate([self.sizes, sizes[new]])[order]
+        return table, starts, sizes
 
 
 def encode_texts(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -43,13 +108,9 @@ def encode_texts(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.nda
     piece is encoded once. Texts with a blank before other white space or at
     the end are encoded whole.
     """
-    if definition not in _tokenizers:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition.decode())
-        tokenizer.encode_special_tokens = True
-        _tokenizers[definition] = (tokenizer, {})
-    tokenizer, memory = _tokenizers[definition]
+    if definition not in _encoders:
+        _encoders[definition] = Encoder(definition)
+    encoder = _encoders[definition]
     whole = pc.match_substring_regex(texts, r" ([\s\p{Z}\x{0B}\x{85}]|$)")
     lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
     starts = lists.offsets.to_numpy().astype(np.int64)
@@ -58,26 +119,18 @@ def encode_texts(texts: pa.Array, definition: bytes) -> tuple[np.ndarray, np.nda
     first[starts[:-1]] = True
     code = flat.indices.to_numpy() * 2 + first
     used, code = np.unique(code, return_inverse=True)
-    pieces = flat.dictionary.to_pylist()
-    names = [pieces[u >> 1] if u & 1 else " " + pieces[u >> 1] for u in used]
-    new = [name for name in names if name not in memory]
-    own = {}
-    for at in range(0, len(new), 10_000):
-        part = new[at : at + 10_000]
-        for name, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            own[name] = np.array(found.ids, np.uint32).tobytes()
-    ids = [memory.get(name) if name in memory else own[name] for name in names]
-    memory.update(islice(own.items(), max(0, REMEMBERED - len(memory))))  # common pieces come early
-    size = np.array([len(x) // 4 for x in ids], np.int64)
-    table = np.frombuffer(b"".join(ids), np.uint32)
-    out = table[_spans((np.cumsum(size) - size)[code], size[code])]
+    pieces = flat.dictionary.take(pa.array(used >> 1))
+    pieces = pc.binary_join_element_wise(pc.if_else(pa.array(used & 1 == 1), "", " "), pieces, "")
+    table, start, size = encoder.pieces(pieces)
+    out = table[_spans(start[code], size[code])]
     at = np.concatenate([[0], np.cumsum(size[code])])[starts]
     rest = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
     if not len(rest):
         return out, at
     parts = [out[a:b] for a, b in zip(at[:-1], at[1:])]
-    for i, found in zip(rest, tokenizer.encode_batch_fast(texts.take(pa.array(rest)).to_pylist(), add_special_tokens=False)):
-        parts[i] = np.array(found.ids, np.uint32)
+    ids, size = encoder.encode(texts.take(pa.array(rest)))
+    for i, part in zip(rest, np.split(ids, np.cumsum(size)[:-1])):
+        parts[i] = part
     return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
@@ -168,7 +221,7 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, en
 
     rewritten = coded.repartitionByRange(F.col("id").asc_nulls_first()).sortWithinPartitions(F.col("id").asc_nulls_first())
     rewritten = rewritten.mapInArrow(rewrite, "shard_start long, id long, n_tokens long, control binary, data binary")
-    rewritten.select(F.spark_partition_id().alias("shard"), "*").write.option("compression", "zstd").parquet(f"{path}/tokens")
+    rewritten.select(F.spark_partition_id().alias("shard"), "*").write.option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(f"{path}/tokens")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -27,6 +27,8 @@ from vaultwerk.llm.arrowtext import bounded, text_bytes, word_hashes
 from vaultwerk.llm.stored import stored
 
 ENCODE_BYTES = 4 << 20
+# Stored ids that are counted, recoded or decoded at a time.
+ID_BYTES = 2 << 20
 # Pieces of text whose ids a Python worker remembers between batches.
 REMEMBERED = 700_000
 # Lengths of the four ids of each control byte.
@@ -190,7 +192,7 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, en
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in bounded(batches, "ids", limit=ID_BYTES):
             found = np.bincount(_ids(batch)[0])
             total = np.pad(total, (0, max(0, len(found) - len(total))))
             total[: len(found)] += found
@@ -209,15 +211,14 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, en
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = 0
-        for batch in batches:
-            if batch.num_rows:
-                ids, starts = _ids(batch)
-                control, control_at, data, data_at = pack_ids(rank_of[ids], starts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(done + starts[:-1]), batch["id"], batch["n_tokens"], _binary(control, control_at), _binary(data, data_at)],
-                    ["shard_start", "id", "n_tokens", "control", "data"],
-                )
-                done += starts[-1]
+        for batch in bounded(batches, "ids", limit=ID_BYTES):
+            ids, starts = _ids(batch)
+            control, control_at, data, data_at = pack_ids(rank_of[ids], starts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(done + starts[:-1]), batch["id"], batch["n_tokens"], _binary(control, control_at), _binary(data, data_at)],
+                ["shard_start", "id", "n_tokens", "control", "data"],
+            )
+            done += starts[-1]
 
     rewritten = coded.repartitionByRange(F.col("id").asc_nulls_first()).sortWithinPartitions(F.col("id").asc_nulls_first())
     rewritten = rewritten.mapInArrow(rewrite, "shard_start long, id long, n_tokens long, control binary, data binary")
@@ -230,14 +231,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     token_of = ranks["token"].to_numpy(np.uint32)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                counts = batch["n_tokens"].to_numpy()
-                ids = token_of[unpack_ids(text_bytes(batch["control"])[0], text_bytes(batch["data"])[0], counts)]
-                starts = np.concatenate([[0], np.cumsum(counts)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"], batch["start"], batch["n_tokens"], _binary(ids.view(np.uint8), starts * 4)], ["id", "start", "n_tokens", "ids"]
-                )
+        for batch in bounded(batches, "data", limit=ID_BYTES):
+            counts = batch["n_tokens"].to_numpy()
+            ids = token_of[unpack_ids(text_bytes(batch["control"])[0], text_bytes(batch["data"])[0], counts)]
+            starts = np.concatenate([[0], np.cumsum(counts)])
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["start"], batch["n_tokens"], _binary(ids.view(np.uint8), starts * 4)], ["id", "start", "n_tokens", "ids"]
+            )
 
     tokens = spark.read.parquet(f"{path}/tokens")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)

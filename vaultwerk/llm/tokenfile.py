@@ -13,7 +13,7 @@ Parquet tables, so writing is atomic and any store that Spark reaches will do.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -30,7 +30,7 @@ ENCODE_BYTES = 4 << 20
 # Stored ids that are counted, recoded or decoded at a time.
 ID_BYTES = 2 << 20
 # Pieces of text whose ids a Python worker remembers between batches.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 # Lengths of the four ids of each control byte.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
@@ -189,6 +189,7 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, en
             kind = np.uint16 if ids.max(initial=0) < 1 << 16 else np.uint32
             raw = _binary(ids.astype(kind).view(np.uint8), starts * kind().itemsize)
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(np.diff(starts)), raw], ["id", "n_tokens", "ids"])
+        pa.default_memory_pool().release_unused()  # workers live on between tasks
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
@@ -227,6 +228,18 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, en
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Each document's id, start (tokens of all documents before it), n_tokens and ids (uint32 bytes)."""
+    return _read(spark, path, "ids binary", lambda ids, starts: _binary(ids.view(np.uint8), starts * 4))
+
+
+def read_digests(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_tokens``, with the CRC-32 of each document's uint32 ids in place of the ids."""
+    return _read(spark, path, "ids_crc32 long", lambda ids, starts: pa.array(
+        [zlib.crc32(ids[a:b]) for a, b in zip(starts[:-1], starts[1:])], pa.int64()
+    ))
+
+
+def _read(spark: SparkSession, path: str, column: str, finish: Callable[[np.ndarray, np.ndarray], pa.Array]) -> DataFrame:
+    """Decode a written table; ``finish`` makes the last column from the ids of many documents in a row."""
     ranks = spark.read.parquet(f"{path}/ranks").toPandas().sort_values("rank")  # one row per vocabulary entry
     token_of = ranks["token"].to_numpy(np.uint32)
 
@@ -234,28 +247,15 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for batch in bounded(batches, "data", limit=ID_BYTES):
             counts = batch["n_tokens"].to_numpy()
             ids = token_of[unpack_ids(text_bytes(batch["control"])[0], text_bytes(batch["data"])[0], counts)]
-            starts = np.concatenate([[0], np.cumsum(counts)])
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["start"], batch["n_tokens"], _binary(ids.view(np.uint8), starts * 4)], ["id", "start", "n_tokens", "ids"]
-            )
+            last = finish(ids, np.concatenate([[0], np.cumsum(counts)]))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["start"], batch["n_tokens"], last], ["id", "start", "n_tokens", column.split()[0]])
 
     tokens = spark.read.parquet(f"{path}/tokens")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = tokens.groupBy("shard").agg(F.sum("n_tokens").alias("n"))  # one row per file
     shards = shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     placed = tokens.join(F.broadcast(shards), "shard").withColumn("start", F.col("before") + F.col("shard_start"))
-    return placed.select("id", "start", "n_tokens", "control", "data").mapInArrow(decode, "id long, start long, n_tokens long, ids binary")
-
-
-def read_digests(spark: SparkSession, path: str) -> DataFrame:
-    """As ``read_tokens``, with the CRC-32 of each document's uint32 ids in place of the ids."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(x.as_buffer()) for x in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([*batch.select(["id", "start", "n_tokens"]).columns, pa.array(sums, pa.int64())], ["id", "start", "n_tokens", "ids_crc32"])
-
-    return read_tokens(spark, path).mapInArrow(digest, "id long, start long, n_tokens long, ids_crc32 long")
+    return placed.select("id", "start", "n_tokens", "control", "data").mapInArrow(decode, f"id long, start long, n_tokens long, {column}")
 
 
 def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

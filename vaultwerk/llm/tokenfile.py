@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from vaultwerk.llm.arrowtext import bounded, text_bytes, word_hashes
 from vaultwerk.llm.stored import stored
 
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 8 << 20
 # Stored ids that are counted, recoded or decoded at a time.
 ID_BYTES = 2 << 20
 # Pieces of text whose ids a Python worker remembers between batches.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 # Lengths of the four ids of each control byte.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 

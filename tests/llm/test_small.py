@@ -31,6 +31,26 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, size string").coalesce(2).checkpoint()
 
 
+def test_classes_that_share_a_long_passage(spark):
+    """Texts around one passage fall into several classes, and no link between those is lost."""
+    rng = random.Random(5)
+    passage = words(rng, 100)
+    texts = [f"{passage} {words(rng, own)}" for own in [*range(0, 60, 2), *range(1, 12)]]
+    first, second = words(rng, 20), words(rng, 20)
+    texts += [f"{passage} {first} {second}", f"{passage} {first} {words(rng, 20)}", f"{first} {second} {passage}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = minhash.shingle_weights(df, "text")
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a)]
+    alike = minhash.similarity(pa.array([texts[a] for a, _ in pairs]), pa.array([texts[b] for _, b in pairs]), weights)
+    label = list(range(len(texts)))
+    for (a, b), value in zip(pairs, alike):
+        if value >= 0.8:
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+    assert 1 < len(set(label)) < len(texts)
+    assert {r.id: r.class_id for r in minhash.near_duplicates(df, "doc_id", "text").collect()} == dict(enumerate(label))
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(1)
     texts = [words(rng, 120) for _ in range(30)]

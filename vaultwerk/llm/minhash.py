@@ -8,10 +8,11 @@ similarity. Texts that share all samples of a band are candidates; candidates
 are verified on their whole texts, and verified links joined into classes.
 
 Texts with equal shingles are one text from the first shuffle on. In a band's
-bucket all texts are held against one of them first. Only those that fall
-into another class than this centre are then held against the whole bucket.
-So a large group of copies costs a row per text, not per pair, and yet no two
-texts of a bucket end up in different classes without having been compared.
+bucket all texts are held against one of them first, so a large group of copies
+costs a row per text, not per pair. Where that leaves texts of several classes
+in a bucket, links between the classes are searched exactly, by the rarest
+shingles of each text: two texts can only be similar if the rarest shingle
+that they share stands near the front of both.
 """
 
 from __future__ import annotations
@@ -133,6 +134,24 @@ def similarity(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np.ndarr
     return np.where(total > 0, both / np.maximum(total - both, 1e-9), 1.0)
 
 
+def rarest_shingles(texts: pa.Array, weights: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """The shingles by which a text can be found: text number, shingle, weight before it, weight of the text.
+
+    Shingles are in one order for all texts, rarest first. At most a share of
+    ``1 - threshold`` of a text's weight can lie before the first shingle that
+    it has in common with a similar text, so the others are left out.
+    """
+    owner, key, n = shingles(texts)
+    factor = weights[(key % np.uint64(CELLS)).astype(np.int64)]
+    order = np.lexsort((key, -factor, owner))
+    owner, key = owner[order], key[order]
+    weight = (n * factor)[order].astype(np.float64)
+    total = np.bincount(owner, weight, len(texts))
+    before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[owner]
+    front = before <= (1 - threshold) * total[owner] + 1e-3
+    return owner[front], key[front], before[front], total[owner[front]]
+
+
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8) -> DataFrame:
     """Return id, class_id and copies for every row with an id.
 
@@ -193,15 +212,36 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, threshold: floa
 
     links = stored(verify(buckets.filter("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))), "links")
     classes = connected_components(links)
-    label = lambda name, out: classes.select(F.col("id").alias(name), F.col("class_id").alias(out))
-    labelled = (
-        buckets.join(label("id", "own"), "id", "left").join(label("centre", "middle"), "centre", "left")
-        .select("band", "id", F.coalesce("own", "id").alias("own"), F.coalesce("middle", "centre").alias("middle"))
+    labelled = buckets.join(classes, "id", "left").select("band", "id", F.coalesce("class_id", "id").alias("own"))
+    several = labelled.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).filter("low < high")
+    apart = labelled.join(several, "band", "left_semi").select("id", "own").distinct()
+
+    def front(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            owner, key, before, total = rarest_shingles(batch["text"], weights, threshold)
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(owner)), batch["own"].take(pa.array(owner)),
+                 pa.array(key.astype(np.int64)), pa.array(before), pa.array(total)],
+                ["id", "own", "shingle", "before", "total"],
+            )
+
+    rare = stored(
+        pool.select("id", "text").join(apart, "id").select("id", "own", "text")
+        .mapInArrow(front, f"id {kind}, own {kind}, shingle long, before double, total double"), "shingles",
+    )
+    # Only texts outside a shingle's largest class are held against all that have it.
+    largest = (
+        rare.groupBy("shingle", "own").agg(F.count("*").alias("n")).groupBy("shingle")
+        .agg(F.max_by("own", F.struct("n", "own")).alias("largest"), F.count("*").alias("classes"))
+        .filter("classes > 1").drop("classes")
     )
-    apart = stored(labelled.withColumn("stray", F.col("own") != F.col("middle")), "strays")
-    strays = apart.filter("stray").select("band", F.col("id").alias("a"), F.col("own").alias("own_a"))
-    others = apart.select("band", F.col("id").alias("b"), F.col("own").alias("own_b"), "stray")
-    pairs = strays.join(others, "band").filter("own_a <> own_b and (not stray or b < a)").select("a", "b")
+    found = rare.join(largest, "shingle").withColumn("stray", F.col("own") != F.col("largest")).drop("largest")
+    x, y = found.filter("stray").alias("x"), found.alias("y")
+    shared_weight = F.least(F.expr("x.total - x.before"), F.expr("y.total - y.before"))
+    needed = threshold / (1 + threshold) * F.expr("x.total + y.total") - 1e-3
+    pairs = x.join(y, F.expr("x.shingle = y.shingle and x.own <> y.own and (not y.stray or y.id < x.id)") & (
+        shared_weight >= needed
+    )).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     more = stored(verify(pairs), "links")
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))

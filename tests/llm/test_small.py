@@ -150,6 +150,58 @@ def test_suffix_tree_learns_what_follows(spark):
     assert found[10].score > found[10].base_score + 10
 
 
+def test_suffix_tree_uses_rare_and_long_contexts(spark):
+    """A passage that only two texts share is predicted far better than by its words, in a large corpus too."""
+    rng = random.Random(6)
+    pool = [words(rng, 1) for _ in range(400)]
+    texts = [" ".join(rng.choices(pool, k=500)) for _ in range(400)]
+    passage = " ".join(rng.choices(pool, k=60))
+    # Made-up turns: only the word four places back tells which way follows.
+    turns = [f"{side} x y then {way}" for side, way in (("left", "up"), ("right", "down"))]
+    texts += [passage] * 3 + [" ".join(turns[i % 2] for i in rng.choices(range(2), k=20)) for _ in range(20)] + turns
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    held_out = F.col("doc_id").isin(402, len(texts) - 2, len(texts) - 1)
+    found = {r.id: r for r in suffixtree.score_texts(df, "doc_id", "text", held_out).collect()}
+    assert found[402].score > found[402].base_score + 60
+    for i in (len(texts) - 2, len(texts) - 1):
+        assert found[i].score > found[i].base_score + 4
+
+
+def test_suffix_tree_equals_plain_version(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(["a b c", "b c a d", "a c", "d d", f"w{rng.randrange(60)}"]) for _ in range(30)) for _ in range(50)]
+    tokens = [[*t.split(), None] for t in texts]
+    learned = tokens[10:]
+    counts = {}
+    for t in learned:
+        for i in range(len(t)):
+            for k in range(1, 6):
+                if i + k <= len(t):
+                    counts[tuple(t[i : i + k])] = counts.get(tuple(t[i : i + k]), 0) + 1
+    total, distinct = sum(map(len, learned)), sum(len(run) == 1 for run in counts)
+
+    def chance(past, word, states):
+        """By the suffixes of the past that are states; by all that occur twice where none are given."""
+        value = (counts.get((word,), 0) + 0.1) / (total + 0.1 * (distinct + 1))
+        for k in range(1, len(past) + 1):
+            context = tuple(past[-k:])
+            often = counts.get(context, 0)
+            if often >= 2 and (k == 1 or often < counts[context[1:]]) and (states is None or context in states):
+                value = (counts.get((*context, word), 0) + suffixtree.PRIOR * value) / (often + suffixtree.PRIOR)
+        return value
+
+    gains = {}
+    for run, n in counts.items():
+        if len(run) > 1:
+            gains[run[:-1]] = gains.get(run[:-1], 0) + n * np.log(chance(run[:-1], run[-1], None) / chance(run[1:-1], run[-1], None))
+    states = {context for context, gain in gains.items() if gain >= suffixtree.MIN_GAIN}
+    assert {len(context) for context in states} >= {1, 2}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.id: r.score for r in suffixtree.score_texts(df, "doc_id", "text", F.col("doc_id") < 10).collect()}
+    for i, t in enumerate(tokens):
+        assert found[i] == pytest.approx(sum(np.log10(chance(t[max(0, j - 4) : j], t[j], states)) for j in range(len(t))))
+
+
 def test_quality_and_language_on_held_out_texts(spark):
     rng = random.Random(7)
     # Made-up labels: texts of symbols are bad, plain ones good.

@@ -1,44 +1,39 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The root state predicts every word by its smoothed share of the training
-tokens. Longer states are contexts of one or two preceding words. A context
-enters the tree if it is common enough and its next-word distribution
-differs from its parent's (the context without its first word) by a
-likelihood-ratio test. A word is predicted by the longest suffix of its past
-that is a state; what a state has not seen often enough falls back to the
-parent's distribution, scaled so that probabilities still add up to one.
-
-Only shares of the corpus decide what the tree holds, so its size is bounded
-by the parameters, not by the data. Word counts are unbounded: documents are
-coded in blocks, each block asks for the corpus-wide counts of its distinct
-words, and every common word costs one row per block, never one per text.
+tokens. Longer states are contexts of one to max(STEPS) - 1 preceding words.
+Every context seen LEAST times enters the tree if its next words differ from
+its parent's (the context without its first word) by a likelihood-ratio test.
+A word is predicted by the longest suffix of its past that is a state; each
+state's counts are smoothed by the estimate of the state above it, so
+probabilities add up to one.
+
+The tree grows with the corpus and is never held in one place. Documents are
+coded in blocks. Each block asks for the corpus-wide counts of its distinct
+word runs, then for the test's outcome on its distinct contexts.
+Keys are hashed, so the load is even, and a common run costs one key per block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultwerk.llm.arrowtext import bounded, split_words
+from vaultwerk.llm.arrowtext import bounded, mix, split_words, word_hashes
 from vaultwerk.llm.stored import stored
 
 # Text per block of documents that is coded and scored together.
-BLOCK_BYTES = 24 << 20
-# Words with this share of the training tokens can be contexts or be predicted
-# by one: at most 1 / COMMON words. Two-word contexts take words above PAIRED.
-COMMON = 1e-4
-PAIRED = 1e-3
-# A (context, next word) count below this share stays with the parent state,
-# so at most 1 / LISTED of them are kept per depth.
-LISTED = 2e-6
+BLOCK_BYTES = 12 << 20
+# Times that a context must occur in the training texts.
+LEAST = 2
+# Lengths of the word runs (a context and its next word) that are counted
+# together. A run is left out if counts of an earlier step show its context to be rare.
+STEPS = ((1, 2), (3, 4, 5))
 # Log-likelihood (nats) a context must gain over its parent to be a state.
 MIN_GAIN = 12.0
 # Pseudo-count of the parent's distribution in each state.
@@ -46,20 +41,12 @@ PRIOR = 5.0
 # The end of a text counts as one token; no word can hold a blank.
 END = " "
 
-_CODED = "block long, id long, held_out boolean, codes binary, word string, code int, n long"
+# Gains are added up as whole numbers of this part of a nat, so their order does not matter.
+GAIN_UNIT = 1 / 64
 
-
-class Tree(NamedTuple):
-    """Sorted (context, word) keys with log10 probabilities; sorted states with fall-back factors.
-
-    A key is the context times ``size`` plus the word's number.
-    """
-
-    size: int
-    pairs: np.ndarray
-    chances: np.ndarray
-    states: np.ndarray
-    rest: np.ndarray
+_CODED = "block long, ids array<long>, held_out array<boolean>, sizes binary, codes binary, words binary"
+_ASKED = "block long, length int, part int, keys binary, data binary"
+_ANSWERED = "block long, length int, part int, data binary, tokens long, words long"
 
 
 def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out: Column) -> DataFrame:
@@ -75,162 +62,211 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out: Column) -
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out")
     )
     coded = stored(source.mapInArrow(_code_blocks, _CODED), "coded")
-    words = stored(
-        coded.filter("word is not null").groupBy("word")
-        .agg(F.sum("n").alias("n"), F.collect_list(F.struct("block", "code")).alias("uses")),
-        "words",
-    )
-    total, distinct = words.select(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block = _Block(pa.Table.from_batches([batch.slice(row, 1)]))
+                yield from _questions(block.number, block.count_runs(0), parts).to_batches()
+
+    def answered(questions: DataFrame) -> DataFrame:
+        return stored(questions.groupBy("length", "part").applyInArrow(_add_up, _ANSWERED), "runs")
+
+    def with_answers(use: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        told = answers.select("block", "length", "part", "data")
+        return coded.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(use, schema)
+
+    answers = answered(coded.mapInArrow(first, _ASKED))
+    total, distinct = answers.filter("length = 1").select(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("tokens", "words"))).first()
     scale = total + 0.1 * (distinct + 1)
-    common = words.select("word", "n").filter((F.col("n") >= COMMON * total) & (F.col("n") > 0)).toPandas()
-    common = common.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
-    tree = _grow(source.filter("not held_out").select("text"), common, total, scale)
-
-    numbers = common[["word"]].assign(common=np.arange(len(common), dtype=np.int32))
-    numbers = docs.sparkSession.createDataFrame(numbers, "word string, common int")
-    replies = (
-        words.join(F.broadcast(numbers), "word", "left")  # at most 1 / COMMON rows
-        .select("n", "common", F.explode("uses").alias("use"))
-        .select("use.block", "use.code", "n", "common")
-    )
-    texts = coded.filter("codes is not null").select("block", "id", "held_out", "codes")
-    schema = (
-        "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    )
 
-    def score(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        count = np.zeros(replies.num_rows)
-        number = np.zeros(replies.num_rows, np.int64)
-        code = replies["code"].to_numpy()
-        count[code] = replies["n"].to_numpy()
-        number[code] = replies["common"].fill_null(-1).to_numpy()
-        base = np.log10((count + 0.1) / scale)
-        parts = [np.frombuffer(x, np.int32) for x in texts["codes"].to_pylist()]
-        starts = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int64)
-        codes = np.concatenate(parts)
-        single = base[codes]
-        chance = _predict(tree, number[codes], single, starts)
-        add = lambda x: np.add.reduceat(x, starts[:-1])
+    def ask(step: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def asked(coded: pa.Table, answers: pa.Table) -> pa.Table:
+            block = _Block(coded, answers, scale)
+            return _questions(block.number, block.count_runs(step) if step < len(STEPS) else block.test_contexts(), parts)
+
+        return asked
+
+    for step in range(1, len(STEPS) + 1):
+        answers = answers.unionByName(answered(with_answers(ask(step), _ASKED)))
+
+    def score(coded: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(coded, answers, scale)
+        chance = block.predict()
+        add = lambda x: np.add.reduceat(x, np.cumsum(block.sizes) - block.sizes)
         return pa.table({
-            "id": texts["id"], "held_out": texts["held_out"], "n_tokens": np.diff(starts),
-            "n_known": add((count[codes] > 0).astype(np.int64)), "train_tokens": np.full(len(parts), total),
-            "base_score": add(single), "score": add(chance),
+            "id": block.ids, "held_out": block.held_out, "n_tokens": block.sizes,
+            "n_known": add((block.count > 0).astype(np.int64)), "train_tokens": np.full(len(block.sizes), total),
+            "base_score": add(np.log10(block.base)), "score": add(np.log10(chance)),
         })
 
-    return texts.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, schema)
+    return with_answers(
+        score, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    )
 
 
 def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Code the words of each block of texts; give the coded texts and the block's distinct words."""
-    block = TaskContext.get().partitionId() << 24
-    types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.string(), pa.int32(), pa.int64()]
-    names = ["block", "id", "held_out", "codes", "word", "code", "n"]
+    """Code the words of each block of texts; one row holds a block."""
+    number = TaskContext.get().partitionId() << 24
     for batch in bounded(batches, "text", limit=BLOCK_BYTES):
         words = split_words(batch["text"])
-        end = len(words.vocabulary)
-        codes = np.insert(words.codes, words.starts[1:], end).astype(np.int32)
-        starts = words.starts + np.arange(len(words.starts))
-        learned = ~np.repeat(batch["held_out"].to_numpy(zero_copy_only=False), np.diff(starts))
-        counts = np.bincount(codes[learned], minlength=end + 1)
-        texts = [codes[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
-        rows = len(texts)
-        blank = lambda size, kind: pa.nulls(size, kind)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.full(rows, block)), batch["id"].cast(pa.int64()), batch["held_out"], pa.array(texts, pa.binary()),
-            *(blank(rows, kind) for kind in types[4:]),
-        ], names)
+        codes = np.insert(words.codes, words.starts[1:], len(words.vocabulary))
+        hashes = word_hashes(pa.concat_arrays([words.vocabulary, pa.array([END], words.vocabulary.type)]))
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.full(end + 1, block)), *(blank(end + 1, kind) for kind in types[1:4]),
-            pa.concat_arrays([words.vocabulary, pa.array([END])]), pa.array(np.arange(end + 1, dtype=np.int32)),
-            pa.array(counts.astype(np.int64)),
-        ], names)
-        block += 1
-
-
-def _grow(texts: DataFrame, common: pd.DataFrame, total: int, scale: float) -> Tree:
-    """Count contexts over all training texts and keep those that pass the test."""
-    known = pa.array(common["word"], pa.string())
-    paired = int((common["n"] >= PAIRED * total).sum())
-    size = len(common) + 1  # the last number stands for every other word
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", limit=BLOCK_BYTES):
-            number, starts = _numbered(batch["text"], known)
-            before, second = _past(number, starts)
-            one = before >= 0
-            two = one & (before < paired) & (second >= 0) & (second < paired)
-            keys = [(before + 1)[one] * size + number[one] % size, (((second + 1) * size + before + 1) * size + number % size)[two]]
-            key, n = np.unique(np.concatenate(keys), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
-
-    counted = stored(texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "contexts")
-    context = F.expr(f"key div {size}")
-    least = max(2.0, LISTED * total)
-    whole = counted.groupBy(context.alias("context")).agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toPandas()
-    listed = counted.filter((F.col("n") >= least) & (F.expr(f"key % {size}") < size - 1)).toPandas()
-    whole, listed = whole.sort_values("context"), listed.sort_values("key")
-    root = (common["n"].to_numpy() + 0.1) / scale
-    tree = Tree(size, np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
-    for low, high in ((1, size), (size, np.inf)):
-        states = whole[(whole["context"] >= low) & (whole["context"] < high)]
-        pairs = listed[(listed["key"] // size >= low) & (listed["key"] // size < high)]
-        row = _find(states["context"].to_numpy(), pairs["key"].to_numpy() // size)
-        pairs, row = pairs[row >= 0], row[row >= 0]
-        key, n = pairs["key"].to_numpy(), pairs["n"].to_numpy()
-        word, parent = key % size, key // size % size
-        above = root[word] if low == 1 else 10 ** _lookup(tree, parent, word, np.log10(root[word]))
-        here = (n + PRIOR * above) / (states["n"].to_numpy()[row] + PRIOR)
-        add = lambda x: np.bincount(row, x, len(states))
-        rest = np.maximum(1 - add(here), 1e-9) / np.maximum(1 - add(above), 1e-9)
-        gain = add(n * np.log(here / above)) + (states["n"].to_numpy() - add(n)) * np.log(rest)
-        good = gain >= MIN_GAIN
-        tree = Tree(
-            size, np.concatenate([tree.pairs, key[good[row]]]), np.concatenate([tree.chances, np.log10(here[good[row]])]),
-            np.concatenate([tree.states, states["context"].to_numpy()[good]]), np.concatenate([tree.rest, np.log10(rest[good])]),
-        )
-    return tree
-
-
-def _numbered(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every token's number among the common words, -1 for others, with an end after each text."""
-    words = split_words(texts)
-    of = lambda x: pc.fill_null(pc.index_in(x, known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
-    number = of(words.vocabulary)[words.codes] if len(words.codes) else np.zeros(0, np.int64)
-    return np.insert(number, words.starts[1:], of(pa.array([END]))[0]), words.starts + np.arange(len(words.starts))
-
-
-def _past(number: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The common words one and two places before each token, -1 where there is none."""
-    before, second = np.full(len(number), -1), np.full(len(number), -1)
-    before[1:], second[2:] = number[:-1], number[:-2]
-    first = starts[:-1]
-    before[first] = second[first] = -1
-    second[np.minimum(first + 1, len(number) - 1)] = -1
-    return before, second
-
-
-def _predict(tree: Tree, number: np.ndarray, single: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Log10 probability of each token by the longest state that its past ends in."""
-    size = tree.size
-    before, second = _past(number, starts)
-    word = np.where(number < 0, size - 1, number)
-    chance = _lookup(tree, np.where(before >= 0, before + 1, -1), word, single)
-    return _lookup(tree, np.where((before >= 0) & (second >= 0), (second + 1) * size + before + 1, -1), word, chance)
-
-
-def _lookup(tree: Tree, context: np.ndarray, word: np.ndarray, above: np.ndarray) -> np.ndarray:
-    """The state's log10 probability of each word; that of the parent where the context is no state."""
-    state = _find(tree.states, context)
-    chance = above.copy()
-    at = np.flatnonzero(state >= 0)
-    pair = _find(tree.pairs, context[at] * tree.size + word[at])
-    chance[at] = np.where(pair >= 0, tree.chances[pair] if len(tree.chances) else 0, above[at] + tree.rest[state[at]])
-    return chance
-
-
-def _find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Index of each wanted key in a sorted array, -1 where it is missing."""
-    if not len(ordered):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
-    return np.where(ordered[at] == wanted, at, -1)
+            pa.array([number]), pa.array([batch["id"].to_pylist()], pa.list_(pa.int64())),
+            pa.array([batch["held_out"].to_pylist()], pa.list_(pa.bool_())),
+            *(pa.array([_pack(x)], pa.binary()) for x in (np.diff(words.starts) + 1, codes, _short(hashes))),
+        ], ["block", "ids", "held_out", "sizes", "codes", "words"])
+        number += 1
+
+
+class _Block:
+    """The tokens of one block of texts, with what the whole corpus says of them."""
+
+    def __init__(self, coded: pa.Table, answers: pa.Table | None = None, scale: float = 1.0):
+        row = coded.slice(0, 1).combine_chunks()
+        self.number = row["block"][0].as_py()
+        self.ids, self.held_out = (row[name].chunk(0).flatten() for name in ("ids", "held_out"))
+        self.sizes = _unpack(row["sizes"][0].as_py())
+        self.place = (np.arange(self.sizes.sum()) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)).astype(np.int32)
+        self.learned = ~np.repeat(self.held_out.to_numpy(zero_copy_only=False), self.sizes)
+        codes, words = _unpack(row["codes"][0].as_py()), _unpack(row["words"][0].as_py())
+        self.hash = words.view(np.uint64)[codes]
+        self.answers: dict[int, list] = {}
+        if answers is not None:
+            for told in answers.select(["length", "part", "data"]).sort_by("part").to_pylist():
+                self.answers.setdefault(told["length"], []).append(told["data"])
+            self.count = self._answer(1, words)[codes]
+            self.base = (self.count + 0.1) / scale
+
+    def _answer(self, kind: int, keys: np.ndarray) -> np.ndarray:
+        """The corpus-wide number for each key, in the order in which the keys were asked for."""
+        if not len(keys):
+            return np.zeros(0, np.int64)
+        return np.concatenate([_unpack(x) for x in self.answers[kind]])[np.unique(keys, return_inverse=True)[1]]
+
+    def _runs(self, steps: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray | None]]:
+        """For each length up to that step: keys of the runs ending at each token, tokens to count, counts if known."""
+        keys, live = self.hash, np.ones(len(self.hash), bool)
+        for step, lengths in enumerate(STEPS[: steps + 1]):
+            for length in lengths:
+                if length > 1:
+                    keys = mix(_before(keys) * np.uint64(0x9E3779B97F4A7C15) + self.hash)
+                    at = np.flatnonzero(_before(live) & (self.place >= length - 1))
+                    live = live & _before(live)  # a run is rare if a part of it is
+                else:
+                    at = np.arange(len(keys))
+                short = _short(keys) if length > 1 else keys.view(np.int64)
+                count = None
+                if step < steps:
+                    count = self.count
+                    if length > 1:
+                        count = np.zeros(len(keys), np.int64)
+                        count[at] = self._answer(length, short[at])
+                yield length, short, at, count
+            if step < steps:
+                live = count >= LEAST
+
+    def count_runs(self, step: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The block's runs of the step's lengths, and how often its training texts hold them."""
+        for length, keys, at, count in self._runs(step):
+            if count is None:
+                yield length, *_add(keys[at], self.learned[at])
+
+    def _contexts(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each context length: the tokens after contexts that can be states, the contexts' keys and counts, the tokens' counts.
+
+        A context that occurs as often as its parent has the same next words and is no state.
+        """
+        above = last = None
+        for length, keys, _, count in self._runs(len(STEPS)):
+            if last is not None:
+                context, often = last
+                able = (often >= LEAST) & (True if above is None else often < above)
+                at = np.flatnonzero(_before(able) & (self.place >= length - 1))
+                yield length - 1, at, context[at - 1], often[at - 1], count[at]
+                above = often
+            last = keys, count
+
+    def test_contexts(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """What each context gains over its parent on the block's training texts."""
+        chance = self.base.copy()
+        for depth, at, keys, often, count in self._contexts():
+            here = (count + PRIOR * chance[at]) / (often + PRIOR)
+            gain = np.where(self.learned[at], np.log(here / chance[at]), 0.0)
+            yield -depth, *_add(keys, gain / GAIN_UNIT)
+            chance[at] = here
+
+    def predict(self) -> np.ndarray:
+        """Probability of each token by the longest state that its past ends in."""
+        chance = self.base.copy()
+        for depth, at, keys, often, count in self._contexts():
+            state = self._answer(-depth, keys) > 0
+            at, often, count = at[state], often[state], count[state]
+            chance[at] = (count + PRIOR * chance[at]) / (often + PRIOR)
+        return chance
+
+
+def _before(x: np.ndarray) -> np.ndarray:
+    """Each token's value moved to the token after it."""
+    return np.concatenate([np.zeros(1, x.dtype), x[:-1]])
+
+
+def _short(keys: np.ndarray) -> np.ndarray:
+    """56 bits of each hash: few enough to send, and runs that share a key stay rare."""
+    return (keys >> np.uint64(8)).view(np.int64)
+
+
+def _add(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys with the whole-number sums of their values."""
+    keys, of = np.unique(keys, return_inverse=True)
+    return keys, np.rint(np.bincount(of, values, len(keys))).astype(np.int64)
+
+
+def _questions(block: int, found: Iterator[tuple[int, np.ndarray, np.ndarray]], parts: int) -> pa.Table:
+    """Deal each length's keys into ranges, which are added up apart."""
+    rows = []
+    for length, keys, values in found:
+        cuts = np.searchsorted(keys, [(part << 56) // parts for part in range(parts + 1)])
+        for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            if a < b:
+                rows.append((block, length, part, _pack(np.diff(keys[a:b], prepend=0)), _pack(values[a:b])))
+    kinds = {"block": pa.int64(), "length": pa.int32(), "part": pa.int32(), "keys": pa.binary(), "data": pa.binary()}
+    columns = zip(*rows) if rows else [[]] * len(kinds)
+    return pa.table({name: pa.array(x, kind) for (name, kind), x in zip(kinds.items(), columns)})
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Answer every block's keys with their sums over all blocks; for contexts, whether they pass the test."""
+    keys = [np.cumsum(_unpack(x)) for x in asked["keys"].to_pylist()]
+    _, of = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(of, np.concatenate([_unpack(x) for x in asked["data"].to_pylist()]))
+    if asked["length"][0].as_py() < 0:
+        total = total * GAIN_UNIT >= MIN_GAIN
+    ends = np.cumsum([len(x) for x in keys])[:-1]
+    # Sums and numbers of distinct keys stand in one row of each range.
+    once = lambda x: pa.array([int(x), *[0] * (len(keys) - 1)], pa.int64())
+    return pa.table({
+        **{name: asked[name] for name in ("block", "length", "part")},
+        "data": pa.array([_pack(x) for x in np.split(total[of].astype(np.int64), ends)], pa.binary()),
+        "tokens": once(total.sum()), "words": once((total > 0).sum()),
+    })
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed whole numbers, in as few bytes as the largest takes; equal places stand side by side."""
+    numbers = numbers.astype(np.int64)
+    signless = (numbers << 1) ^ (numbers >> 63)
+    width = max(1, -(-int(signless.max(initial=0)).bit_length() // 8))
+    planes = signless.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return bytes([width]) + len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = pa.decompress(packed[9:], int.from_bytes(packed[1:9], "little"), "zstd", asbytes=True)
+    planes = np.frombuffer(planes, np.uint8).reshape(packed[0], -1)
+    wide = np.zeros((planes.shape[1], 8), np.uint8)
+    wide[:, : len(planes)] = planes.T
+    signless = wide.view(np.int64).ravel()
+    return (signless >> 1) ^ -(signless & 1)

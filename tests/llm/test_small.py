@@ -291,6 +291,15 @@ def test_fingerprints_of_edited_texts(spark, docs):
         assert prints.setdefault(text, row.fingerprint) == row.fingerprint
 
 
+def test_short_edited_texts_are_partly_alike(spark):
+    """A replaced quarter shows in the fingerprint of a short text, and the rest still matches."""
+    rng = random.Random(9)
+    rows = [(i, words(rng, rng.randint(4, 12))) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = spotsigs.edited_fingerprints(df, "doc_id", "text").collect()
+    assert len(found) == 300 and all(0 < r.near_edited < 1 for r in found)
+
+
 def test_stages_take_odd_and_empty_tables(spark, docs, tmp_path):
     labels = docs.filter("doc_id is not null").select("doc_id", (F.col("doc_id") >= 100).cast("int").alias("quality"), F.lit(0).alias("toxic"))
     labels.write.parquet(f"{tmp_path}/labels.parquet")

@@ -1,10 +1,12 @@
-"""Document fingerprints from chains of content words after common words.
+"""Document fingerprints from words, and chains of content words after common words.
 
 A text's common words anchor its signatures: each anchor with the next CHAIN
 content words after it, skipping other common words, is one. Running prose is
 full of anchors; navigation, tables and lists have few, so fingerprints
 follow the prose. One in ANCHOR_SHARE other words, picked by its hash, is an
-anchor too, so texts in any language have some. All work is done by Spark's own functions.
+anchor too, so texts in any language have some. The words themselves are
+signatures as well: a short text has few chains or none, and an edit could miss
+or remove them all. All work is done by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ LEAST = 0.1
 def signatures(text: Column, anchors: Sequence[str] = ANCHORS) -> Column:
     """The text's set of signatures as 32-bit hashes.
 
-    Case and punctuation do not count. A text too short for a chain has its
-    words as signatures; one without words, the hash of the whole text.
+    Case and punctuation do not count. Texts of every length have their words
+    and chains as signatures; one without words, the hash of the whole text.
     """
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     numbered = F.transform(words, lambda w: F.struct(w.alias("w"), (w.isin(*anchors) | (F.pmod(F.hash(w), F.lit(ANCHOR_SHARE)) == 0)).alias("common")))
@@ -48,10 +50,10 @@ def signatures(text: Column, anchors: Sequence[str] = ANCHORS) -> Column:
             lambda p: F.hash(F.get(t["words"], p["i"])["w"], *[F.get(t["content"], p["c"] + j) for j in range(CHAIN)]),
         ))
 
-    def chains_or_words(words: Column) -> Column:
-        return _let(chains(words), lambda s: F.when(F.size(s) > 0, s).otherwise(F.transform(words, lambda x: F.hash(x["w"]))))
+    def chains_and_words(words: Column) -> Column:
+        return F.array_union(chains(words), F.transform(words, lambda x: F.hash(x["w"])))
 
-    found = F.array_distinct(_let(numbered, chains_or_words))
+    found = _let(numbered, chains_and_words)
     return _let(found, lambda s: F.when(F.size(s) > 0, s).otherwise(F.array(F.hash(text))))
 
 

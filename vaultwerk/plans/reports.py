@@ -223,7 +223,7 @@ def customer_history_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.when(F.col("_pos") > 1, 1)).alias("changed_customers"),
         F.count(F.when((F.col("_pos") > 1) & F.col("_rev").isNotNull(), 1)).alias("reverted"),
     )
-    grid = spark.createDataFrame([(b,) for b in build.batch_ids], "batch_id bigint")
+    grid = spark.createDataFrame([(b,) for b in build.calendar.ids], "batch_id bigint")
     return grid.join(counts, "batch_id", "left").na.fill(0, ["new_customers", "changed_customers", "reverted"])
 
 

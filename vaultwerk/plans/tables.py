@@ -136,7 +136,7 @@ def change_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     the load writes anything."""
     build = ShopBuild.from_folder(spark, sf_dir)
     grid = spark.createDataFrame(
-        [(s.name, b) for s in SATELLITES for b in build.batch_ids], "table_name string, batch_id bigint"
+        [(s.name, b) for s in SATELLITES for b in build.calendar.ids], "table_name string, batch_id bigint"
     )
     parts = None
     for sat in SATELLITES:

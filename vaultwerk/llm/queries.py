@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwerk.llm import language, minhash, mixing, packing, quality, reputation, spotsigs, suffixtree, tokenfile, topk
+from vaultwerk.llm import language, minhash, mixing, packing, quality, reputation, spotsigs, suffixtree, tokencounts, tokenfile, topk
 from vaultwerk.llm.stored import stored
 from vaultwerk.session import scratch_path
 
@@ -22,6 +22,7 @@ URL_RULES = (
     reputation.Rule("org", "/fr/", "allow"),
 )
 ACCEPTED_QUALITY = 0.3
+LONGEST_TOKENS = 512
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -124,3 +125,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     text = F.col("text")
     placed = packing.pack(docs, "doc_id", mixing.text_size(text), F.col("source"), text)
     return placed.withColumnRenamed("id", "doc_id")
+
+
+def document_token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they are more than a sequence takes.
+
+    ``cache`` names the folder that keeps counts between runs; without it, a new one is begun.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = _table(spark, folder, "documents")
+    found = tokencounts.count_tokens(docs, "doc_id", "text", tokenizer, cache or scratch_path(spark, "token-counts"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > LONGEST_TOKENS).alias("over_limit"))

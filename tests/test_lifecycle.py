@@ -54,7 +54,7 @@ def test_erasure_leaves_a_warehouse_that_can_be_read_and_loaded(spark, small_dir
     assert report["hub_customer"].rows_after < report["hub_customer"].rows_before
     old, new = made[0], made[-1]
     assert spark.table("starSchema.dim_customer").count() == report["dim_customer"].rows_after
-    highest = new.read("_audit").filter("table_name = 'dim_customer'").agg(F.max("last_sk")).first()[0]
+    highest = new.audit().filter("table_name = 'dim_customer'").agg(F.max("last_sk")).first()[0]
     assert highest == report["dim_customer"].rows_before
     new.load_batch(3)
     for name in (DIM_CUSTOMER.name, "hub_customer"):

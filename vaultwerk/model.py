@@ -115,6 +115,33 @@ class Fact:
         return tuple(cols)
 
 
+@dataclass(frozen=True)
+class Model:
+    """All tables of a warehouse."""
+
+    sources: tuple[Source, ...]
+    hubs: tuple[Hub, ...]
+    links: tuple[Link, ...]
+    satellites: tuple[Satellite, ...]
+    dimensions: tuple[Dimension, ...]
+    facts: tuple[Fact, ...]
+
+    @property
+    def vault(self) -> tuple[Hub | Link | Satellite, ...]:
+        return (*self.hubs, *self.links, *self.satellites)
+
+    @property
+    def star(self) -> tuple[Dimension | Fact, ...]:
+        return (*self.dimensions, *self.facts)
+
+    def fed_by(self, source: Source) -> set[str]:
+        """Names of the vault and star tables whose rows depend on a source."""
+        vault = {t.name for t in self.vault if t.source == source}
+        star = {d.name for d in self.dimensions if d.satellite.name in vault}
+        star |= {f.name for f in self.facts if vault & {f.link.name, *[p.satellite.name for p in f.parts]}}
+        return vault | star
+
+
 CUSTOMER_SOURCE = Source(
     "customer_extract",
     "customer",
@@ -208,6 +235,24 @@ FACT_RETURNS = Fact(
     ("return_id", "order_id", "customer_id", "product_id"),
 )
 FACTS = (FACT_ORDERS, FACT_RETURNS)
+SHOP = Model(SOURCES, HUBS, LINKS, SATELLITES, DIMENSIONS, FACTS)
+
+# How each order was placed: a source that a shop may deliver besides the others.
+ORDER_DETAIL_SOURCE = Source(
+    "order_detail_extract",
+    "order_detail",
+    "order_id",
+    (("order_id", "string"), ("variants", "int"), ("discount_pct", "int"), ("promised_days", "int"), ("payment", "string")),
+)
+SAT_ORDER_DETAIL = Satellite(
+    "sat_order_detail", ORDER_DETAIL_SOURCE, "order_id", "order_hk", ("variants", "discount_pct", "promised_days", "payment")
+)
+FACT_CHECKOUTS = Fact(
+    "fact_checkouts", LINK_ORDER, (*FACT_ORDERS.parts, FactPart(SAT_ORDER_DETAIL, SAT_ORDER_DETAIL.attributes)), FACT_ORDERS.keys
+)
+SHOP_WITH_DETAILS = Model(
+    (*SOURCES, ORDER_DETAIL_SOURCE), HUBS, LINKS, (*SATELLITES, SAT_ORDER_DETAIL), DIMENSIONS, (*FACTS, FACT_CHECKOUTS)
+)
 
 # Open end of a validity interval.
 OPEN_END = "9999-12-31 00:00:00"

@@ -11,13 +11,21 @@ def join_frequent(left: DataFrame, right: DataFrame, key: str, frequent: Column)
 
     ``frequent`` marks the rows of ``right`` whose keys are on a fixed share of
     all left rows or more, so there are at most as many as that share goes into
-    one. They are broadcast, and their left rows stay where they are; all other
-    keys meet in an ordinary join. Rows without a key stay, unmatched.
+    one. Those rows are broadcast. The left rows that they match, and those
+    without a key, are spread evenly over the join that the other keys take.
+    Left rows without a match stay, with nulls.
     """
-    common = right.filter(frequent).withColumn("_common", F.lit(True))
-    marked = left.join(F.broadcast(common), key, "left")
-    rest = marked.filter(F.col("_common").isNull() & F.col(key).isNotNull()).select(left.columns)
-    other = right.filter(~F.coalesce(frequent, F.lit(False)))
-    return marked.filter(F.col("_common").isNotNull() | F.col(key).isNull()).drop("_common").unionByName(
-        rest.join(other, key, "left")
+    added = [c for c in right.columns if c != key]
+    values = F.struct(*added)
+    common = right.filter(frequent).select(key, values.alias("_common"))
+    other = right.filter(~F.coalesce(frequent, F.lit(False))).select(
+        F.col(key).alias("_key"), F.lit(0).cast("long").alias("_place"), values.alias("_other")
     )
+    marked = left.join(F.broadcast(common), key, "left")
+    settled = F.col("_common").isNotNull() | F.col(key).isNull()
+    spread = marked.withColumns({
+        "_left_key": F.when(~settled, F.col(key)),
+        "_left_place": F.when(settled, F.xxhash64(*left.columns)).otherwise(F.lit(0)),
+    })
+    joined = spread.join(other, (F.col("_left_key") == F.col("_key")) & (F.col("_left_place") == F.col("_place")), "left")
+    return joined.select(*left.columns, *[F.coalesce(F.col("_common")[c], F.col("_other")[c]).alias(c) for c in added])

@@ -5,23 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultwerk.session import file_system
 
-def cluster_by(df: DataFrame, key: str, files: int) -> DataFrame:
+
+def cluster_by(df: DataFrame, key: str, files: int | None = None) -> DataFrame:
     """Range-partition on ``key`` and sort inside each partition, so each
     written file holds a contiguous key range and ranges do not overlap.
 
-    All rows of one key lie in one file.
+    All rows of one key lie in one file. Without ``files``, their number
+    follows from the size of the data.
     """
-    return df.repartitionByRange(max(1, files), F.col(key)).sortWithinPartitions(key)
+    parts = [files] if files else []
+    return df.repartitionByRange(*parts, F.col(key)).sortWithinPartitions(key)
 
 
 def remove_path(spark: SparkSession, path: str) -> bool:
-    """Delete a folder this library wrote earlier in the same run.
-
-    Goes through Hadoop's FileSystem API so it works on any storage the
-    session can write to.
-    """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.delete(hadoop_path, True))
+    """Delete a folder this library wrote earlier in the same run."""
+    store, hadoop_path = file_system(spark, path)
+    return bool(store.delete(hadoop_path, True))

@@ -7,13 +7,12 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from vaultwerk.model import CUSTOMER_SOURCE, ORDER_SOURCE, DIM_CUSTOMER, DIMENSIONS, FACT_ORDERS, FACTS, HUBS, LINKS, SATELLITES, SOURCES
-from vaultwerk.operators.lifecycle import erase_rows, nullify_subjects as nullify_rows, retain_after
+from vaultwerk.model import CUSTOMER_SOURCE, DIM_CUSTOMER, DIMENSIONS, FACT_ORDERS, FACTS, HUBS, LINKS, ORDER_SOURCE, SATELLITES, SOURCES
+from vaultwerk.operators.lifecycle import drop_superseded, erase_rows, nullify_subjects as nullify_rows, retain_after
 from vaultwerk.operators.tables import cluster_by, remove_path
 from vaultwerk.plans.build import ShopBuild
-from vaultwerk.plans.warehouse import STAR_DATABASE, Warehouse
+from vaultwerk.plans.warehouse import Warehouse
 from vaultwerk.session import scratch_path
 from vaultwerk.sources.extracts import ShopInputs
 
@@ -124,53 +123,60 @@ def cluster_orders(spark: SparkSession, sf_dir: str, n: int | None = None, rows_
 def erase_subjects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove every row naming an erased subject from all tables.
 
-    Each affected table is rewritten, batch by batch, to a new warehouse
-    root; the subjects are recorded there so later ingests drop them too;
-    the catalog tables are published anew from there, and the old root, written
-    by this run, is removed so no earlier copy stays readable. Load history
-    keeps the last surrogate keys, so none is given out again.
+    All tables are rewritten to a new warehouse root; the subjects are recorded
+    there, so later ingests drop them too. The old root, written by this run,
+    is removed, so no earlier copy stays readable.
     """
     wh, n = _loaded(spark, sf_dir, None)
-    requests = wh.inputs.erasure_requests()
-    subjects = requests.filter(F.col("action") == "erase").select("customer_id").distinct()
-    new = Warehouse(spark, scratch_path(spark, "warehouse-erased"), wh.inputs)
-    stats = []
-    for name, schema in wh.schemas.items():
-        if name in ("_erased", "_audit"):
-            continue
-        df = wh._read_all(name)
-        before = df.count()
-        if "customer_id" in schema.fieldNames():
-            df = erase_rows(df, subjects, "customer_id")
-        df.write.partitionBy("batch_id").mode("overwrite").parquet(new.path(name))
-        if name == "pit_customer":
-            continue
-        after_df = new._read_all(name)
-        after = after_df.count()
-        left = after_df.join(subjects, "customer_id", "left_semi").count() if "customer_id" in schema.fieldNames() else 0
-        stats.append((name, before, after, left))
-    subjects.withColumn("batch_id", F.lit(n).cast("bigint")).write.partitionBy("batch_id").mode("overwrite").parquet(
-        new.path("_erased")
-    )
-    after = spark.createDataFrame([(s[0], s[2]) for s in stats], "table_name string, _rows bigint")
-    keys = {d.name: d.satellite.key for d in DIMENSIONS} | {f.name: f.link.hk for f in FACTS}
-    current = spark.createDataFrame(
-        [(name, new._read_all(name).select(key).distinct().count()) for name, key in keys.items()], "table_name string, _current bigint"
-    )
-    latest = F.col("batch_id") == F.max("batch_id").over(Window.partitionBy("table_name"))
-    history = (
-        wh.read("_audit").withColumn("_latest", latest).join(after, "table_name", "left").join(current, "table_name", "left")
-        .withColumn("total_rows", F.when(F.col("_latest"), F.col("_rows")).otherwise(F.col("total_rows")))
-        .withColumn("current_rows", F.when(F.col("_latest"), F.col("_current")).otherwise(F.col("current_rows")))
+    subjects = wh.inputs.erasure_requests().filter(F.col("action") == "erase").select("customer_id").distinct()
+    named = [name for name, schema in wh.schemas.items() if "customer_id" in schema.fieldNames()]
+    new, sizes = wh.rewritten(
+        scratch_path(spark, "warehouse-erased"),
+        lambda name, df: erase_rows(df, subjects, "customer_id") if name in named else df,
     )
-    history.select(wh.schemas["_audit"].fieldNames()).write.partitionBy("batch_id").parquet(new.path("_audit"))
-    new.publish(upto=n)
-    if spark.catalog.tableExists(f"{STAR_DATABASE}.current_customer"):
-        new.create_current_customer_view()
+    subjects.write.mode("append").parquet(f"{new.path('_erased')}/batch_id={n}")
     remove_path(spark, wh.root)
+    left = {t: new.read(t).join(subjects, "customer_id", "left_semi").count() for t in named}
+    stats = [(name, *size, left.get(name, 0)) for name, size in sizes.items() if name != "pit_customer"]
     return spark.createDataFrame(stats, "table_name string, rows_before bigint, rows_after bigint, subject_rows_after bigint")
 
 
+def purge(wh: Warehouse, root: str, cutoff: dt.datetime) -> tuple[Warehouse, dict[str, tuple[int, int]]]:
+    """A copy of a warehouse under ``root`` without what had been superseded by ``cutoff``.
+
+    Dimension, fact and satellite versions go if a later one of their key was in
+    force by then; raw, error and point-in-time rows go if a later batch had been
+    loaded. Hubs and links stay whole. What was in force from the cutoff on can
+    still be read, and later batches load as before.
+    """
+    keys = {s.name: (s.key, "load_ts") for s in wh.model.satellites}
+    keys |= {d.name: (d.satellite.key, "valid_from") for d in wh.model.dimensions}
+    keys |= {f.name: (f.link.hk, "valid_from") for f in wh.model.facts}
+    snapshots = [*wh.steps["ingest"], "pit_customer"]
+    first_kept = wh.calendar.last_at_or_before(cutoff)
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        if name in keys:
+            return drop_superseded(df, *keys[name], cutoff)
+        if name in snapshots and first_kept is not None:
+            return df.filter(F.col("batch_id") >= first_kept)
+        return df
+
+    return wh.rewritten(root, keep)
+
+
+def purge_warehouse(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = dt.datetime(2024, 5, 1, 2, 0, 0)) -> DataFrame:
+    """Apply a retention period to all stored tables; each table's rows before and after.
+
+    The old root, written by this run, is removed with all its files.
+    """
+    wh, _ = _loaded(spark, sf_dir, None)
+    new, sizes = purge(wh, scratch_path(spark, "warehouse-purged"), cutoff)
+    remove_path(spark, wh.root)
+    stats = [(name, *size) for name, size in sizes.items() if name != "pit_customer"]
+    return spark.createDataFrame(stats, "table_name string, rows_before bigint, rows_after bigint")
+
+
 def pii_leak_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows of every written string column equal to a plaintext customer name
     or email from the extracts.
@@ -247,11 +253,9 @@ def retention_purge(spark: SparkSession, sf_dir: str, cutoff: dt.datetime = dt.d
     """The customer dimension without history that ended by ``cutoff``,
     written to a new location and read back."""
     dim = ShopBuild.from_folder(spark, sf_dir).dimension(DIM_CUSTOMER)
-    kept = retain_after(dim, cutoff)
     target = scratch_path(spark, "dim-customer-retained")
-    kept.write.partitionBy("batch_id").parquet(target)
+    retain_after(dim, cutoff).write.partitionBy("batch_id").parquet(target)
     return spark.read.parquet(target).select(
         "sk", "customer_hk", "customer_id", "customer_name", "email", "join_date",
         "record_hk", "valid_from", "valid_to", "is_current",
     )
-

@@ -7,50 +7,37 @@ Layout under one root folder, one ``batch_id=N`` directory per load:
 * append tables (hubs, links, satellites, dimension and fact versions) hold
   only the rows a batch added; dimension and fact validity intervals are
   derived when read, so no stored row is ever updated;
-* ``_audit`` holds one row per table and batch, written last, in one write:
-  a batch counts as loaded only once its audit rows exist.
-
-Readers see only audited batches, so output of an interrupted batch is
-invisible, and reloading a batch overwrites its directories. Each batch's
-steps run in the fixed order ingest, vault, star. A step that a batch does not
-list is made up for by the next batch that lists it, one load at a time.
+* ``_audit`` holds one row per table and batch, written after the table: a
+  table counts as loaded for a batch only once its audit row exists.
+
+Readers see of each table only the batches with an audit row, so output of an
+interrupted load is invisible, and loading again overwrites its directories.
+Each batch's steps run in the fixed order ingest, vault, star. A table that
+lacks a batch, because a step was left out, a delivery was corrected or the
+table is new to the model, is made up for by the next run, one batch at a time.
 """
 
 from __future__ import annotations
 
-import logging
+import uuid
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from vaultwerk.functions.hashing import hash_columns
-from vaultwerk.model import (
-    DIMENSIONS,
-    FACTS,
-    HUB_CUSTOMER,
-    HUBS,
-    LINKS,
-    SAT_CUSTOMER,
-    SATELLITES,
-    SOURCES,
-    Dimension,
-    Fact,
-    Satellite,
-    Source,
-    struct_of,
-)
+from vaultwerk.model import HUB_CUSTOMER, SAT_CUSTOMER, SHOP, Dimension, Fact, Hub, Link, Model, Satellite, Source, struct_of
 from vaultwerk.operators.history import one_per_load, surrogate_keys, with_intervals
-from vaultwerk.operators.ingest import AUDIT_COLUMNS, stage_extract
+from vaultwerk.operators.ingest import stage_extract
 from vaultwerk.operators.pit import pit_table
-from vaultwerk.operators.vault import hub_load, link_load, satellite_candidates, satellite_load_batch
-from vaultwerk.sources.extracts import STEP_ORDER, ShopInputs, stored_or_empty
+from vaultwerk.operators.skew import join_frequent
+from vaultwerk.operators.tables import cluster_by, remove_path
+from vaultwerk.operators.vault import finish_satellite, hub_load, link_load, satellite_candidates, satellite_load_batch
 from vaultwerk.session import scratch_path
-
-log = logging.getLogger(__name__)
+from vaultwerk.sources.extracts import STEP_ORDER, ShopInputs, stored_or_empty
 
 AUDIT_SCHEMA = struct_of(
     (
@@ -67,60 +54,52 @@ AUDIT_SCHEMA = struct_of(
     )
 )
 
+SETTINGS_SCHEMAS = {"_audit": AUDIT_SCHEMA, "_erased": struct_of((("customer_id", "string"), ("batch_id", "bigint")))}
+
 STAR_DATABASE = "starSchema"
+CURRENT_CUSTOMER = "current_customer"
+# Name of the audit rows that record which load's star is published.
+PUBLISHED = "_published"
+# A key named by more than this share of a fact's tuples is joined by broadcast.
+FREQUENT_SHARE = 0.001
 
 
 class DuplicateGrain(RuntimeError):
     """A fact load would write more than one row for a key tuple."""
 
 
-def raw_schema(source: Source) -> T.StructType:
-    return struct_of(
-        [*source.columns, ("ingestion_time", "timestamp_ntz"), ("record_source", "string"), ("batch_id", "bigint")]
-    )
-
-
-def _types(source: Source) -> dict[str, str]:
-    return dict(source.columns)
-
-
-def hub_schema(hub) -> T.StructType:
-    return struct_of([(hub.key, "string"), (hub.hk, "string"), ("load_ts", "timestamp_ntz"), ("batch_id", "bigint")])
-
-
-def link_schema(link) -> T.StructType:
-    return struct_of(
-        [*[(m, "string") for m in link.members], (link.hk, "string"), ("load_ts", "timestamp_ntz"),
-         ("record_source", "string"), ("batch_id", "bigint")]
-    )
-
-
-def sat_schema(sat: Satellite) -> T.StructType:
-    types = _types(sat.source)
-    return struct_of(
-        [(sat.key, "string"), *[(a, types[a]) for a in sat.attributes], (sat.hk, "string"),
-         ("hash_diff", "string"), ("load_ts", "timestamp_ntz"), ("batch_id", "bigint")]
-    )
-
-
-def dim_schema(dim: Dimension) -> T.StructType:
-    sat = dim.satellite
-    types = _types(sat.source)
-    return struct_of(
-        [("sk", "bigint"), (sat.hk, "string"), (sat.key, "string"), *[(a, types[a]) for a in sat.attributes],
-         ("record_hk", "string"), ("valid_from", "timestamp_ntz"), ("batch_id", "bigint")]
-    )
-
-
-def fact_schema(fact: Fact) -> T.StructType:
-    types: dict[str, str] = {}
-    for part in fact.parts:
-        types.update(_types(part.satellite.source))
-    cols = [(c, types.get(c, "string")) for c in fact.record]
-    return struct_of(
-        [("sk", "bigint"), *cols, ("record_hk", "string"), ("valid_from", "timestamp_ntz"),
-         (fact.link.hk, "string"), ("batch_id", "bigint")]
+def _stamped(columns, *more) -> T.StructType:
+    return struct_of([*columns, *more, ("batch_id", "bigint")])
+
+
+def table_schemas(model: Model) -> dict[str, T.StructType]:
+    """Stored columns of every table of a model."""
+    moment = ("load_ts", "timestamp_ntz")
+    schemas = {}
+    for s in model.sources:
+        for kind in ("raw", "error"):
+            schemas[f"{kind}_{s.name}"] = _stamped(s.columns, ("ingestion_time", "timestamp_ntz"), ("record_source", "string"))
+    for h in model.hubs:
+        schemas[h.name] = _stamped([(h.key, "string"), (h.hk, "string")], moment)
+    for link in model.links:
+        members = [(m, "string") for m in link.members]
+        schemas[link.name] = _stamped(members, (link.hk, "string"), moment, ("record_source", "string"))
+    types = {c: kind for s in model.sources for c, kind in s.columns}
+    for s in model.satellites:
+        attributes = [(c, types[c]) for c in (s.key, *s.attributes)]
+        schemas[s.name] = _stamped(attributes, (s.hk, "string"), ("hash_diff", "string"), moment)
+    versioned = (("record_hk", "string"), ("valid_from", "timestamp_ntz"))
+    for d in model.dimensions:
+        record = [(c, types[c]) for c in d.record]
+        schemas[d.name] = _stamped([("sk", "bigint"), (d.satellite.hk, "string"), *record], *versioned)
+    for f in model.facts:
+        record = [(c, types[c]) for c in f.record]
+        schemas[f.name] = _stamped([("sk", "bigint"), *record], *versioned, (f.link.hk, "string"))
+    schemas["pit_customer"] = _stamped(
+        [("customer_hk", "string"), ("customer_id", "string"), ("ref_ts", "timestamp_ntz")],
+        *[(c, types[c]) for c in SAT_CUSTOMER.attributes], moment,
     )
+    return schemas
 
 
 def _concurrently(tasks):
@@ -136,36 +115,23 @@ def _concurrently(tasks):
 
 
 class Warehouse:
-    """A warehouse stored under ``root``, loaded from ``inputs``."""
+    """A warehouse of ``model``'s tables stored under ``root``, loaded from ``inputs``."""
 
-    def __init__(self, spark: SparkSession, root: str, inputs: ShopInputs):
-        self._totals: dict[str, tuple[int, int]] | None = None
-        self._pending: dict[str, tuple[int, int]] = {}
+    def __init__(self, spark: SparkSession, root: str, inputs: ShopInputs, model: Model = SHOP):
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = inputs
+        self.model = model
         self.calendar = inputs.calendar
-        self.schemas: dict[str, T.StructType] = {}
-        for s in SOURCES:
-            self.schemas[f"raw_{s.name}"] = raw_schema(s)
-            self.schemas[f"error_{s.name}"] = raw_schema(s)
-        for h in HUBS:
-            self.schemas[h.name] = hub_schema(h)
-        for link in LINKS:
-            self.schemas[link.name] = link_schema(link)
-        for s in SATELLITES:
-            self.schemas[s.name] = sat_schema(s)
-        for d in DIMENSIONS:
-            self.schemas[d.name] = dim_schema(d)
-        for f in FACTS:
-            self.schemas[f.name] = fact_schema(f)
-        self.schemas["_audit"] = AUDIT_SCHEMA
-        self.schemas["_erased"] = struct_of([("customer_id", "string"), ("batch_id", "bigint")])
-        self.schemas["pit_customer"] = struct_of(
-            [("customer_hk", "string"), ("customer_id", "string"), ("ref_ts", "timestamp_ntz"),
-             ("customer_name", "string"), ("email", "string"), ("join_date", "date"),
-             ("load_ts", "timestamp_ntz"), ("batch_id", "bigint")]
-        )
+        self.schemas = table_schemas(model)
+        self.steps = {
+            "ingest": [f"{kind}_{s.name}" for s in model.sources for kind in ("raw", "error")],
+            "vault": [t.name for t in model.vault],
+            "star": [t.name for t in model.star],
+        }
+        # Audit rows by table and batch: one row per table and load.
+        self._loads: dict[str, dict[int, dict]] | None = None
+        self._copies: dict[str, list[str]] = {}
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, sf_dir: str) -> Warehouse:
@@ -176,312 +142,364 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _read_all(self, table: str) -> DataFrame:
-        return stored_or_empty(self.spark, self.path(table), self.schemas[table])
+    def _stored(self, table: str) -> DataFrame:
+        schema = SETTINGS_SCHEMAS.get(table) or self.schemas[table]
+        return stored_or_empty(self.spark, self.path(table), schema)
 
-    def last_loaded(self) -> int | None:
-        """The last batch whose audit rows were written."""
-        row = self._read_all("_audit").agg(F.max("batch_id").alias("m")).first()
-        return row.m if row else None
+    def _all_loads(self) -> dict[str, dict[int, dict]]:
+        if self._loads is None:
+            loads: dict[str, dict[int, dict]] = {}
+            for row in self._stored("_audit").collect():  # one row per table and load
+                loads.setdefault(row.table_name, {})[row.batch_id] = row.asDict()
+            self._loads = loads
+        return self._loads
+
+    def loads(self, table: str) -> dict[int, dict]:
+        """A table's audit rows by batch, those of the load that runs included."""
+        return self._all_loads().setdefault(table, {})
+
+    def _before(self, table: str, batch: int) -> dict:
+        """The audit row of a table's last load before ``batch``; zeros if there is none."""
+        earlier = [b for b in self.loads(table) if b < batch]
+        row = self.loads(table)[max(earlier)] if earlier else {}
+        return {c: row.get(c) or 0 for c in ("total_rows", "current_rows", "last_sk")}
 
     def read(self, table: str, upto: int | None = None, only: int | None = None) -> DataFrame:
-        """A table's rows of audited batches up to ``upto`` (or of one batch)."""
-        df = self._read_all(table)
+        """A table's rows of the batches whose load of it is complete, up to ``upto`` (or of one batch)."""
         if only is not None:
-            return df.filter(F.col("batch_id") == only)
-        limit = upto if upto is not None else self.last_loaded()
-        if limit is None:
-            return df.limit(0)
-        return df.filter(F.col("batch_id") <= limit)
+            return self._stored(table).filter(F.col("batch_id") == only)
+        loaded = self.loads("dim_customer" if table == "pit_customer" else table)
+        return self._stored(table).filter(F.col("batch_id").isin([b for b in loaded if upto is None or b <= upto]))
 
-    def _batch_dir_exists(self, table: str, batch: int) -> bool:
-        try:
-            self.spark.read.parquet(f"{self.path(table)}/batch_id={batch}")
-            return True
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-
-    def _write_batch(self, table: str, df: DataFrame, batch: int, always: bool = False) -> int:
-        """Write ``df`` as the table's ``batch_id=batch`` directory.
-
-        Tables with nothing new are skipped, unless an earlier, interrupted
-        attempt left that directory behind: then it is overwritten empty.
+    def _write_batch(self, table: str, df: DataFrame, batch: int, keep_empty: bool = False) -> int:
+        """Write ``df`` as the table's ``batch_id=batch`` directory and return its number of rows.
+
+        The directory replaces one that an interrupted or superseded load left;
+        with nothing new, none stays.
         """
-        cols = [f.name for f in self.schemas[table].fields if f.name != "batch_id"]
-        out = df.select(*cols).persist()
-        try:
-            n = out.count()
-            if n or always or self._batch_dir_exists(table, batch):
-                out.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch}")
-            return n
-        finally:
-            out.unpersist()
+        path = f"{self.path(table)}/batch_id={batch}"
+        seen = Observation()
+        columns = [c for c in self.schemas[table].fieldNames() if c != "batch_id"]
+        df.select(*columns).observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        if not seen.get["n"] and not keep_empty:
+            remove_path(self.spark, path)
+        return seen.get["n"]
 
     # Steps -----------------------------------------------------------------
-    def _erased(self, upto: int) -> DataFrame:
-        return self.read("_erased", upto=upto).select("customer_id").distinct()
+    def ingest(self, batch: int, tables: Collection[str] | None = None) -> list[dict]:
+        """Stamp, quarantine and mask what the sources delivered for ``batch``.
 
-    def ingest(self, batch: int) -> list[dict]:
-        """Stamp, quarantine and mask each extract's rows of ``batch``."""
-        load_ts = self.calendar.load_ts(batch)
-        erased = self._erased(batch)
+        Files of a raw table hold ranges of its business key that don't overlap.
+        Subjects that were ever erased are left out.
+        """
+        tables = self.steps["ingest"] if tables is None else tables
+        load_ts = F.lit(self.calendar.load_ts(batch))
+        erased = self._stored("_erased").select("customer_id").distinct()
         policy = self.inputs.policy
 
-        def one(source: Source, errors: bool):
-            def task():
-                extract = self.inputs.extract(source).filter(F.col("batch_id") == batch)
-                if "customer_id" in source.column_names:
-                    extract = extract.join(erased, "customer_id", "left_anti")
-                staged = stage_extract(extract, source, policy.get(source.name, {}), F.lit(load_ts))
-                key = F.col(source.key)
-                name = f"{'error' if errors else 'raw'}_{source.name}"
-                n = self._write_batch(name, staged.filter(key.isNull() if errors else key.isNotNull()), batch, True)
-                return name, n
-            return task
-
-        written = dict(_concurrently([one(s, e) for s in SOURCES for e in (False, True)]))
-        audit = []
-        for source in SOURCES:
-            rows = written[f"raw_{source.name}"] + written[f"error_{source.name}"]
-            for name in (f"raw_{source.name}", f"error_{source.name}"):
-                audit.append(self._audit_row(name, "ingest", batch, rows, written[name], written[name]))
-        return audit
-
-    def _raw_batch(self, source: Source, batch: int) -> DataFrame:
-        df = self.read(f"raw_{source.name}", only=batch)
-        return df.withColumn("batch_id", F.lit(batch).cast("bigint"))
-
-    def _running(self) -> dict[str, tuple[int, int]]:
-        """Each table's (total rows, current rows) after the last audited batch."""
-        if self._totals is None:
-            audit = self.read("_audit")
-            w = Window.partitionBy("table_name").orderBy(F.col("batch_id").desc())
-            rows = audit.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").collect()
-            self._totals = {r.table_name: (r.total_rows or 0, r.current_rows or 0) for r in rows}
-        return self._totals
-
-    def _grow(self, table: str, inserted: int, closed: int = 0) -> int:
-        total, current = self._running().get(table, (0, 0))
-        self._pending[table] = (total + inserted, current + inserted - closed)
-        return total + inserted
-
-    def vault(self, batch: int) -> list[dict]:
+        def write(source: Source, name: str) -> int:
+            extract = self.inputs.delivery(source, batch)
+            if "customer_id" in source.column_names:
+                extract = extract.join(erased, "customer_id", "left_anti")
+            staged = stage_extract(extract, source, policy.get(source.name, {}), load_ts)
+            key = F.col(source.key)
+            if name.startswith("error"):
+                return self._write_batch(name, staged.filter(key.isNull()), batch, keep_empty=True)
+            return self._write_batch(name, cluster_by(staged.filter(key.isNotNull()), source.key), batch, keep_empty=True)
+
+        todo = [(s, f"{kind}_{s.name}") for s in self.model.sources for kind in ("raw", "error") if f"{kind}_{s.name}" in tables]
+        written = _concurrently([lambda s=s, name=name: write(s, name) for s, name in todo])
+        rows = {}
+        for (source, _), n in zip(todo, written):
+            rows[source.name] = rows.get(source.name, 0) + n
+        return [self._audit_row(name, "ingest", batch, rows[s.name], n, n) for (s, name), n in zip(todo, written)]
+
+    def vault(self, batch: int, tables: Collection[str] | None = None) -> list[dict]:
         """Insert the batch's new hub keys, link tuples and satellite states."""
+        tables = self.steps["vault"] if tables is None else tables
         load_ts_of = self.calendar.load_ts_of
-        raw = {s.name: self._raw_batch(s, batch) for s in SOURCES}
-        source_rows = dict(_concurrently(
-            [(lambda s=s: (s.name, self.read(f"raw_{s.name}", only=batch).count())) for s in SOURCES]
-        ))
-
-        def hub_task(hub):
-            new = hub_load(raw[hub.source.name], hub, load_ts_of, self.read(hub.name, upto=batch - 1))
-            return hub.name, hub.source.name, self._write_batch(hub.name, new, batch)
-
-        def link_task(link):
-            new = link_load(raw[link.source.name], link, load_ts_of, self.read(link.name, upto=batch - 1))
-            return link.name, link.source.name, self._write_batch(link.name, new, batch)
-
-        def sat_task(sat):
-            cand = satellite_candidates(raw[sat.source.name], sat)
-            new = satellite_load_batch(cand, sat, self.read(sat.name, upto=batch - 1))
-            new = new.select(
-                sat.key, *sat.attributes, F.sha2(F.col(sat.key), 256).alias(sat.hk), "hash_diff",
-                F.lit(self.calendar.load_ts(batch)).cast("timestamp_ntz").alias("load_ts"),
-            )
-            return sat.name, sat.source.name, self._write_batch(sat.name, new, batch)
 
-        tasks = [lambda h=h: hub_task(h) for h in HUBS] + [lambda k=k: link_task(k) for k in LINKS]
-        tasks += [lambda s=s: sat_task(s) for s in SATELLITES]
-        audit = []
-        for name, source, n in _concurrently(tasks):
-            audit.append(self._audit_row(name, "vault", batch, source_rows[source], n, self._grow(name, n)))
-        return audit
-
-    def _sat_as_of(self, sat: Satellite, batch: int) -> DataFrame:
-        """Each key's version in force after ``batch`` (ties: greatest hash_diff)."""
-        v = one_per_load(self.read(sat.name, upto=batch), sat.key)
-        w = Window.partitionBy(sat.key).orderBy(F.col("batch_id").desc())
-        return v.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").drop("_rk")
-
-    def _last_sk(self, table: str, batch: int) -> int:
-        """The highest surrogate key given out before ``batch``, even if its row is gone."""
-        audit = self.read("_audit", upto=batch - 1).filter(F.col("table_name") == table)
-        return audit.agg(F.max("last_sk").alias("m")).first().m or 0
+        def load(table: Hub | Link | Satellite) -> dict:
+            name = f"raw_{table.source.name}"
+            raw = self.read(name, only=batch).withColumn("batch_id", F.lit(batch).cast("bigint"))
+            stored = self.read(table.name, upto=batch - 1)
+            if isinstance(table, Hub):
+                new = hub_load(raw, table, load_ts_of, stored)
+            elif isinstance(table, Link):
+                new = link_load(raw, table, load_ts_of, stored)
+            else:
+                new = finish_satellite(satellite_load_batch(satellite_candidates(raw, table), table, stored), table, load_ts_of)
+            n = self._write_batch(table.name, new, batch)
+            source_rows = self.loads(name)[batch]["inserted_rows"] if batch in self.loads(name) else raw.count()
+            return self._audit_row(table.name, "vault", batch, source_rows, n, self._before(table.name, batch)["total_rows"] + n)
+
+        return _concurrently([lambda t=t: load(t) for t in self.model.vault if t.name in tables])
+
+    def _version(self, table: Dimension | Fact, key: str, hk: str, keys: DataFrame, rows: DataFrame, batch: int) -> dict:
+        """Write those of ``rows``, one per ``key``, whose record differs from the key's current version.
+
+        Only stored versions of ``keys`` are compared. What is new is written
+        to a scratch folder first, so numbering it doesn't derive it again.
+        """
+        stored = self.read(table.name, upto=batch - 1).join(keys.select(key), key, "left_semi")
+        current = stored.groupBy(key).agg(F.max(F.struct("valid_from", "record_hk"))["record_hk"].alias("_current"))
+        record = rows.withColumn("record_hk", hash_columns(rows, table.record))
+        changed = record.join(current, key, "left").filter(
+            F.col("_current").isNull() | (F.col("_current") != F.col("record_hk"))
+        )
+        seen = Observation()
+        closed = F.count("_current").alias("closed")
+        path = scratch_path(self.spark, table.name)
+        changed.observe(seen, closed).drop("_current").write.parquet(path)
+        new = self.spark.read.parquet(path).withColumns({
+            "valid_from": F.lit(self.calendar.load_ts(batch)).cast("timestamp_ntz"), "batch_id": F.lit(batch).cast("bigint")
+        })
+        before = self._before(table.name, batch)
+        n = self._write_batch(table.name, surrogate_keys(new, hk, base=F.lit(before["last_sk"])), batch)
+        remove_path(self.spark, path)
+        closed = seen.get["closed"]
+        return self._audit_row(
+            table.name, "star", batch, None, n, before["total_rows"] + n, closed_versions=closed,
+            current_rows=before["current_rows"] + n - closed, last_sk=before["last_sk"] + n,
+        )
 
     def _dimension_batch(self, dim: Dimension, batch: int) -> dict:
         sat = dim.satellite
-        new = one_per_load(self.read(sat.name, only=batch), sat.key)
-        new = new.withColumn("record_hk", hash_columns(new, dim.record))
-        stored = self.read(dim.name, upto=batch - 1)
-        w = Window.partitionBy(sat.key).orderBy(F.col("valid_from").desc())
-        current = stored.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").select(
-            sat.key, F.col("record_hk").alias("_cur")
-        )
-        j = new.join(current, sat.key, "left")
-        changed = j.filter(F.col("_cur").isNull() | (F.col("_cur") != F.col("record_hk")))
-        closed = changed.filter(F.col("_cur").isNotNull())
-        changed = changed.withColumn("valid_from", F.col("load_ts")).withColumn("batch_id", F.lit(batch).cast("bigint"))
-        last_sk = self._last_sk(dim.name, batch)
-        numbered = surrogate_keys(changed, sat.hk, base=F.lit(last_sk))
-        n_closed = closed.count()
-        n = self._write_batch(dim.name, numbered, batch)
-        total = self._grow(dim.name, n, n_closed)
-        return self._audit_row(dim.name, "star", batch, None, n, total, closed=n_closed,
-                               current=self._pending[dim.name][1], last_sk=last_sk + n)
+        states = self.read(sat.name, only=batch)
+        return self._version(dim, sat.key, sat.hk, states, one_per_load(states, sat.key).select(sat.hk, *dim.record), batch)
 
-    def _fact_batch(self, fact: Fact, batch: int) -> dict:
+    def _affected_links(self, fact: Fact, batch: int) -> tuple[DataFrame, int, str]:
+        """The fact's link tuples that are new or name a key with a new satellite state, and their number."""
         link = fact.link
-        links = self.read(link.name, upto=batch)
-        touched = links.filter(F.col("batch_id") == batch).select(link.hk)
+        affected = self.read(link.name, upto=batch).select(link.hk, *link.members, (F.col("batch_id") == batch).alias("_hit"))
         for part in fact.parts:
             sat = part.satellite
-            changed_keys = self.read(sat.name, only=batch).select(F.col(sat.key).alias("_k")).distinct()
-            hit = links.join(changed_keys, links[sat.key] == changed_keys["_k"], "left_semi").select(link.hk)
-            touched = touched.unionByName(hit)
-        affected = links.join(touched.distinct(), link.hk, "left_semi").select(link.hk, *link.members)
-        joined = affected
-        for i, part in enumerate(fact.parts):
+            changed = self.read(sat.name, only=batch).select(sat.key).distinct().withColumn("_changed", F.lit(True))
+            affected = affected.join(changed, sat.key, "left").withColumn("_hit", F.col("_hit") | F.col("_changed").isNotNull()).drop("_changed")
+        seen = Observation()
+        path = scratch_path(self.spark, f"{fact.name}-links")
+        affected.filter("_hit").drop("_hit").observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(path)
+        return self.spark.read.parquet(path), seen.get["n"], path
+
+    def _fact_batch(self, fact: Fact, batch: int) -> dict:
+        hk = fact.link.hk
+        joined, total, path = self._affected_links(fact, batch)
+        links = joined
+        for part in fact.parts:
             sat = part.satellite
-            asof = self._sat_as_of(sat, batch).select(F.col(sat.key).alias(f"_k{i}"), *part.columns)
-            joined = joined.join(asof, joined[sat.key] == asof[f"_k{i}"]).drop(f"_k{i}")
-        joined = joined.withColumn("record_hk", hash_columns(joined, fact.record))
-        stored = self.read(fact.name, upto=batch - 1)
-        w = Window.partitionBy(link.hk).orderBy(F.col("valid_from").desc())
-        current = stored.withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").select(
-            link.hk, F.col("record_hk").alias("_cur")
-        )
-        j = joined.join(current, link.hk, "left")
-        changed = j.filter(F.col("_cur").isNull() | (F.col("_cur") != F.col("record_hk")))
-        n_closed = changed.filter(F.col("_cur").isNotNull()).count()
-        changed = changed.withColumns(
-            {"valid_from": F.lit(self.calendar.load_ts(batch)).cast("timestamp_ntz"),
-             "batch_id": F.lit(batch).cast("bigint")}
-        )
-        last_sk = self._last_sk(fact.name, batch)
-        numbered = surrogate_keys(changed, link.hk, base=F.lit(last_sk))
-        n = self._write_batch(fact.name, numbered, batch)
-        written = self._read_all(fact.name).filter(F.col("batch_id") == batch)
-        if n and not written.groupBy(*link.members).count().filter("count > 1").isEmpty():
-            raise DuplicateGrain(f"{fact.name}: batch {batch} has several rows for a key tuple")
-        total = self._grow(fact.name, n, n_closed)
-        return self._audit_row(fact.name, "star", batch, None, n, total, closed=n_closed,
-                               current=self._pending[fact.name][1], last_sk=last_sk + n)
-
-    def star(self, batch: int, publish: bool = True) -> list[dict]:
-        """Version the dimensions and facts, compute the customer PIT at the
-        batch's load instant and publish the star tables."""
+            # The state in force per named key (ties: greatest hash_diff), and how many tuples name it.
+            named = links.groupBy(sat.key).agg(F.count("*").alias("_tuples"))
+            latest = F.max(F.struct("batch_id", "hash_diff", *part.columns)).alias("_latest")
+            states = self.read(sat.name, upto=batch).join(named.select(sat.key), sat.key, "left_semi").groupBy(sat.key).agg(latest)
+            joined = join_frequent(joined, states.join(named, sat.key), sat.key, F.col("_tuples") > total * FREQUENT_SHARE)
+            joined = joined.filter(F.col("_latest").isNotNull()).select(
+                *[c for c in joined.columns if c not in ("_latest", "_tuples")], *[F.col("_latest")[c].alias(c) for c in part.columns]
+            )
+        # A tuple that stands here twice would be two rows of one grain: the write fails before a file counts.
+        twice = F.count("*").over(Window.partitionBy(hk)) > 1
+        repeated = F.raise_error(F.concat(F.lit(f"{fact.name}: several rows for the key tuple "), F.col(hk)))
+        joined = joined.withColumn("_twice", twice).withColumn(hk, F.when(F.col("_twice"), repeated.cast("string")).otherwise(F.col(hk)))
+        try:
+            return self._version(fact, hk, hk, links, joined.select(hk, *fact.record), batch)
+        except Exception as error:
+            if "several rows for the key tuple" in str(error):
+                raise DuplicateGrain(f"{fact.name}: batch {batch} has several rows for a key tuple") from error
+            raise
+        finally:
+            remove_path(self.spark, path)
+
+    def star(self, batch: int, tables: Collection[str] | None = None) -> list[dict]:
+        """Version the dimensions and facts, and compute the customer PIT at the batch's load instant."""
+        tables = self.steps["star"] if tables is None else tables
+
         def pit_task():
             pit = pit_table(
                 self.read(HUB_CUSTOMER.name, upto=batch), self.read(SAT_CUSTOMER.name, upto=batch),
                 HUB_CUSTOMER, SAT_CUSTOMER, [self.calendar.load_ts(batch)],
             )
-            self._write_batch("pit_customer", pit, batch, always=True)
+            self._write_batch("pit_customer", pit, batch, keep_empty=True)
 
-        tasks = [lambda d=d: self._dimension_batch(d, batch) for d in DIMENSIONS]
-        tasks += [lambda f=f: self._fact_batch(f, batch) for f in FACTS]
-        audit = _concurrently(tasks + [pit_task])[:-1]
-        if publish:
-            self.publish(upto=batch)
-        return audit
+        tasks = [lambda d=d: self._dimension_batch(d, batch) for d in self.model.dimensions if d.name in tables]
+        tasks += [lambda f=f: self._fact_batch(f, batch) for f in self.model.facts if f.name in tables]
+        pit = [pit_task] if "dim_customer" in tables else []
+        return _concurrently(tasks + pit)[: len(tasks)]
 
-    def _audit_row(self, table, step, batch, source_rows, inserted, total, closed=None, current=None, last_sk=None) -> dict:
-        return {
-            "table_name": table, "step": step, "load_ts": self.calendar.load_ts(batch),
-            "source_rows": source_rows, "inserted_rows": inserted, "total_rows": total,
-            "closed_versions": closed, "current_rows": current, "last_sk": last_sk, "batch_id": batch,
+    def _audit_row(self, table: str, step: str, batch: int, source_rows, inserted: int, total: int, **star) -> dict:
+        return dict.fromkeys(AUDIT_SCHEMA.fieldNames()) | {
+            "table_name": table, "step": step, "load_ts": self.calendar.load_ts(batch), "source_rows": source_rows,
+            "inserted_rows": inserted, "total_rows": total, "batch_id": batch, **star,
         }
 
-    def _write_audit(self, batch: int, rows: list[dict], mode: str = "overwrite") -> None:
-        cols = [f.name for f in AUDIT_SCHEMA.fields]
-        df = self.spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], AUDIT_SCHEMA)
+    def _write_audit(self, batch: int, rows: list[dict], mode: str = "append") -> None:
+        df = self.spark.createDataFrame([tuple(r[c] for c in AUDIT_SCHEMA.fieldNames()) for r in rows], AUDIT_SCHEMA)
         df.drop("batch_id").coalesce(1).write.mode(mode).parquet(f"{self.path('_audit')}/batch_id={batch}")
 
     # Runs ------------------------------------------------------------------
-    def load_batch(self, batch: int, publish: bool = True) -> list[dict]:
-        """Run the steps the calendar lists for ``batch``, in fixed order,
-        then record its audit rows."""
-        last = self.last_loaded()
-        if last is not None:
-            if batch <= last:
-                raise ValueError(f"batch {batch} is already loaded (last loaded: {last})")
-            if not self.calendar.load_ts(batch) > self.calendar.load_ts(last):
-                raise ValueError(f"batch {batch} does not load after batch {last}")
+    def last_loaded(self) -> int | None:
+        """The last batch of which a table's load is complete."""
+        return max((b for loads in self._all_loads().values() for b in loads), default=None)
+
+    def load_batch(self, batch: int) -> list[dict]:
+        """Load one batch after those that are loaded; its audit rows."""
+        rows = self._load_missing(batch)
+        if not rows:
+            raise ValueError(f"batch {batch} is already loaded (last loaded: {self.last_loaded()})")
+        return rows
+
+    def _load_missing(self, batch: int) -> list[dict]:
+        """Run the steps that the calendar lists for ``batch``, in fixed order, then record its audit rows.
+
+        Before a step runs, it is made up for at every earlier batch at which it,
+        or one of its tables, is missing. Those audit rows are written at once.
+        """
         steps = set(self.calendar.batch(batch).steps)
         unknown = steps - set(STEP_ORDER)
         if unknown:
             raise ValueError(f"batch {batch} lists unknown steps {sorted(unknown)}")
-        done = {step: set() for step in STEP_ORDER}
-        for row in self.read("_audit").select("step", "batch_id").distinct().collect():
-            done[row.step].add(row.batch_id)
+        seen = {b for t in self.steps["ingest"] for b in self.loads(t)}
+        if batch not in seen and any(b > batch for b in seen):
+            raise ValueError(f"batch {batch} does not load after batch {max(seen)}")
         audit: list[dict] = []
-        ready = {b.batch_id for b in self.calendar.upto(batch)}
+        needed: list[str] = []
         for step in STEP_ORDER:
-            for b in sorted(ready - done[step]) if step in steps else []:
-                self._pending = {}
-                rows = self.star(b, publish=publish and b == batch) if step == "star" else getattr(self, step)(b)
-                self._running().update(self._pending)
-                done[step].add(b)
+            for b in [b.batch_id for b in self.calendar.upto(batch)] if step in steps else []:
+                missing = [t for t in self.steps[step] if b not in self.loads(t)]
+                if not missing or any(b not in self.loads(t) for t in needed):
+                    continue
+                rows = getattr(self, step)(b, missing)
                 if b == batch:
                     audit += rows
                 else:
-                    self._write_audit(b, rows, "append")
-            ready = done[step]
-        self._write_audit(batch, audit)
+                    self._write_audit(b, rows)
+                for row in rows:
+                    self.loads(row["table_name"])[b] = row
+            needed = self.steps[step]
+        if audit:
+            self._write_audit(batch, audit)
         return audit
 
     def run(self, upto: int | None = None) -> DataFrame:
-        """Load every batch after the last audited one, up to ``upto``.
+        """Load whatever the batches up to ``upto`` lack, in batch order, then publish a changed star.
 
-        An interrupted run restarts here: directories an unfinished batch
-        left behind are invisible to readers and replaced by its reload.
+        An interrupted run restarts here: what an unfinished load left behind is
+        invisible to readers and replaced. Tables that are new to the model get
+        their whole history.
         """
-        upto = upto if upto is not None else max(self.calendar.ids)
-        last = self.last_loaded() or 0
-        todo = [b.batch_id for b in self.calendar.upto(upto) if b.batch_id > last]
-        for b in todo:
-            self.load_batch(b, publish=False)
-        # Every publish replaces the catalog copies, so a run publishes once.
-        if any("star" in self.calendar.batch(b).steps for b in todo):
-            self.publish(upto=upto)
+        self._loads = None
+        batches = [b.batch_id for b in self.calendar.upto(upto)]
+        try:
+            for b in batches:
+                self._load_missing(b)
+        except BaseException:
+            self._loads = None  # what the stopped batch loaded doesn't count
+            raise
+        last = max((b for t in self.steps["star"] for b in self.loads(t)), default=None)
+        if last is not None and last not in self.loads(PUBLISHED):
+            self.publish(upto=last)
         return self.audit(upto)
 
+    def replay(self, source: Source, batch: int) -> DataFrame:
+        """Load a batch again after ``source`` delivered it anew, and all that followed from it.
+
+        The tables fed by the source are taken back to the batch before and loaded
+        again from there; others stay. Until that is done, readers see them as they
+        were then, and a run that was stopped is finished by ``run``. Surrogate keys
+        given out from that batch on are given out anew.
+        """
+        self._loads = None
+        loads = self._all_loads()
+        own = {f"raw_{source.name}", f"error_{source.name}"}
+        fed = self.model.fed_by(source) | {PUBLISHED}
+        loaded = sorted({b for t in fed | own for b in self.loads(t)})
+        for b in reversed([b for b in loaded if b >= batch]):  # from the last: no gap if stopped
+            gone = fed | own if b == batch else fed
+            self._write_audit(b, [r[b] for t, r in loads.items() if b in r and t not in gone], "overwrite")
+        return self.run(max(loaded, default=None))
+
     def audit(self, upto: int | None = None) -> DataFrame:
-        return self.read("_audit", upto=upto)
+        """One row per table and load."""
+        rows = self._stored("_audit").filter(F.col("table_name") != PUBLISHED)
+        return rows if upto is None else rows.filter(F.col("batch_id") <= upto)
 
     def table(self, name: str, upto: int | None = None) -> DataFrame:
         """A stored table; dimension and fact versions get their intervals."""
         df = self.read(name, upto=upto)
-        for d in DIMENSIONS:
-            if d.name == name:
-                return with_intervals(df, d.satellite.key).select(
-                    "sk", d.satellite.hk, *d.record, "record_hk", "valid_from", "valid_to", "is_current"
-                )
-        for f in FACTS:
-            if f.name == name:
-                return with_intervals(df, f.link.hk).select(
-                    "sk", *f.record, "record_hk", "valid_from", "valid_to", "is_current"
-                )
+        for t in self.model.star:
+            if t.name == name:
+                key, hk = (t.satellite.key, [t.satellite.hk]) if isinstance(t, Dimension) else (t.link.hk, [])
+                return with_intervals(df, key).select("sk", *hk, *t.record, "record_hk", "valid_from", "valid_to", "is_current")
         return df
 
+    def rewritten(self, root: str, change: Callable[[str, DataFrame], DataFrame]) -> tuple[Warehouse, dict[str, tuple[int, int]]]:
+        """A copy under ``root`` with every table changed, published in place of this one.
+
+        Returns it with each table's numbers of rows before and after. Load history
+        comes along, with the new sizes at the last load; highest surrogate keys
+        are kept, so none is given out again. A view of current customers moves too.
+        """
+        new = Warehouse(self.spark, root, self.inputs, self.model)
+
+        def write(name: str) -> tuple[int, int]:
+            rows = self.read(name)
+            change(name, rows).write.partitionBy("batch_id").parquet(new.path(name))
+            return rows.count(), new._stored(name).count()
+
+        sizes = dict(zip(self.schemas, _concurrently([lambda n=n: write(n) for n in self.schemas])))
+        self._stored("_erased").write.partitionBy("batch_id").parquet(new.path("_erased"))
+        history: dict[int, list[dict]] = {}
+        keys = {d.name: d.satellite.key for d in self.model.dimensions} | {f.name: f.link.hk for f in self.model.facts}
+        for table in [t for step in STEP_ORDER for t in self.steps[step]]:
+            for b, row in self.loads(table).items():
+                if b == max(self.loads(table)) and table not in self.steps["ingest"]:
+                    current = new._stored(table).select(keys[table]).distinct().count() if table in keys else None
+                    row = row | {"total_rows": sizes[table][1], "current_rows": current}
+                history.setdefault(b, []).append(row)
+        for b, rows in history.items():
+            new._write_audit(b, rows)
+        if any(self.loads(t) for t in self.steps["star"]):
+            new.publish()
+        if self.spark.catalog.tableExists(f"{STAR_DATABASE}.{CURRENT_CUSTOMER}"):
+            new.create_current_customer_view()
+        return new, sizes
+
     # Publishing ------------------------------------------------------------
     def publish(self, upto: int | None = None, database: str = STAR_DATABASE) -> DataFrame:
-        """Replace the catalog tables of ``database`` with full copies of the
-        star tables, every version included. The copies are external tables
-        under the warehouse root, so they live in shared storage."""
+        """Point the catalog tables of ``database`` to new full copies of the star tables.
+
+        Every version is included. A copy is complete before the catalog leads to
+        it, so readers see the old rows or the new ones. The copy before stays for
+        readers that still use it, until this object publishes once more.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for name in [d.name for d in DIMENSIONS] + [f.name for f in FACTS]:
-            df = self.table(name, upto=upto)
-            df.write.mode("overwrite").option("path", f"{self.root}/published/{database}/{name}").saveAsTable(
-                f"{database}.{name}"
-            )
+
+        def copy(name: str) -> str:
+            path = f"{self.root}/published/{database}/{name}-{uuid.uuid4().hex[:12]}"
+            self.table(name, upto=upto).write.parquet(path)
+            return path
+
+        paths = _concurrently([lambda n=n: copy(n) for n in self.steps["star"]])
+        for name, path in zip(self.steps["star"], paths):
+            table = f"{database}.{name}"
+            schema = self.spark.read.parquet(path).schema
+            if self.spark.catalog.tableExists(table) and self.spark.table(table).schema == schema:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(table)
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                self.spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+            self._copies.setdefault(table, []).append(path)
+            if len(self._copies[table]) > 2:
+                remove_path(self.spark, self._copies[table].pop(0))
+        last = max(b for t in self.steps["star"] for b in self.loads(t) if upto is None or b <= upto)
+        row = self._audit_row(PUBLISHED, "publish", last, None, 0, 0)
+        if last not in self.loads(PUBLISHED):
+            self._write_audit(last, [row])
+            self.loads(PUBLISHED)[last] = row
         return self.published(database)
 
     def published(self, database: str = STAR_DATABASE) -> DataFrame:
         """The published tables and their numbers of rows."""
-        names = [d.name for d in DIMENSIONS] + [f.name for f in FACTS]
-        rows = [(name, self.spark.table(f"{database}.{name}").count()) for name in names]
+        rows = [(name, self.spark.table(f"{database}.{name}").count()) for name in self.steps["star"]]
         return self.spark.createDataFrame(rows, "table_name string, rows bigint")
 
     def create_current_customer_view(self, database: str = STAR_DATABASE) -> str:
@@ -489,16 +507,15 @@ class Warehouse:
         dimension files: nothing is copied, and a later load shows up without
         recreating the view."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        name = f"{database}.current_customer"
-        path = self.path("dim_customer")
+        name = f"{database}.{CURRENT_CUSTOMER}"
         self.spark.sql(
             f"""
             CREATE OR REPLACE VIEW {name} AS
             SELECT sk, customer_hk, customer_id, customer_name, email, join_date, record_hk, valid_from
             FROM (
               SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY valid_from DESC) AS version_rank
-              FROM parquet.`{path}`
-              WHERE batch_id <= (SELECT max(batch_id) FROM parquet.`{self.path("_audit")}`)
+              FROM parquet.`{self.path("dim_customer")}`
+              WHERE batch_id IN (SELECT batch_id FROM parquet.`{self.path("_audit")}` WHERE table_name = 'dim_customer')
             ) WHERE version_rank = 1
             """
         )

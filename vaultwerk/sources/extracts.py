@@ -13,12 +13,12 @@ import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vaultwerk.model import SOURCES, Source, struct_of
+from vaultwerk.model import SHOP_WITH_DETAILS, Source, struct_of
+from vaultwerk.session import file_system
 
 CALENDAR_SCHEMA = struct_of((("batch_id", "bigint"), ("load_ts", "timestamp_ntz"), ("steps", "array<string>")))
 PII_RULES_SCHEMA = struct_of(
@@ -43,12 +43,10 @@ def _same_shape(actual: T.StructType, expected: T.StructType) -> bool:
 
 def stored_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table kept as partition folders under ``path``; empty only if nothing was written there yet."""
-    try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    store, hadoop_path = file_system(spark, path)
+    if not store.exists(hadoop_path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -130,7 +128,7 @@ class LoadCalendar:
 def read_pii_rules(df: DataFrame) -> dict[str, dict[str, str]]:
     """Masking policy of the modelled sources as ``{source: {column: method}}``."""
     df = check_frame(df, PII_RULES_SCHEMA, "pii rules")
-    rows = df.filter(F.col("source").isin([s.name for s in SOURCES])).orderBy("rule_id").collect()
+    rows = df.filter(F.col("source").isin([s.name for s in SHOP_WITH_DETAILS.sources])).orderBy("rule_id").collect()
     policy: dict[str, dict[str, str]] = {}
     for r in rows:
         policy.setdefault(r.source, {})[r.column_name] = r.method
@@ -146,15 +144,27 @@ class ShopInputs:
         self.folder = folder.rstrip("/")
         self._calendar: LoadCalendar | None = None
         self._policy: dict[str, dict[str, str]] | None = None
+        self._redelivered: dict[tuple[str, int], DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def extract(self, source: Source) -> DataFrame:
-        return read_checked(self.spark, self.path(source.name), source.schema)
-
-    def extracts(self) -> dict[str, DataFrame]:
-        return {s.name: self.extract(s) for s in SOURCES}
+        """All batches of a source."""
+        rows = read_checked(self.spark, self.path(source.name), source.schema)
+        for (name, batch), corrected in self._redelivered.items():
+            if name == source.name:
+                rows = rows.filter(F.col("batch_id") != batch).unionByName(corrected)
+        return rows
+
+    def delivery(self, source: Source, batch: int) -> DataFrame:
+        """What a source delivered for one batch."""
+        return self.extract(source).filter(F.col("batch_id") == batch)
+
+    def redeliver(self, source: Source, batch: int, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of what a source delivered for a batch."""
+        rows = check_frame(rows, source.schema, f"{source.name}, batch {batch}")
+        self._redelivered[source.name, batch] = rows
 
     @property
     def calendar(self) -> LoadCalendar:

@@ -8,9 +8,25 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultwerk.model import CUSTOMER_SOURCE, DIM_CUSTOMER, DIMENSIONS, FACT_ORDERS, FACTS, HUBS, LINKS, ORDER_SOURCE, SATELLITES, SOURCES
+from vaultwerk.functions.hashing import hash_columns
+from vaultwerk.functions.masking import mask_columns
+from vaultwerk.model import (
+    CUSTOMER_SOURCE,
+    DIM_CUSTOMER,
+    DIMENSIONS,
+    FACT_CHECKOUTS,
+    FACT_ORDERS,
+    FACTS,
+    HUBS,
+    LINKS,
+    ORDER_SOURCE,
+    RETURN_SOURCE,
+    SATELLITES,
+    SHOP_WITH_DETAILS,
+    SOURCES,
+)
 from vaultwerk.operators.lifecycle import drop_superseded, erase_rows, nullify_subjects as nullify_rows, retain_after
-from vaultwerk.operators.tables import cluster_by, remove_path
+from vaultwerk.operators.tables import cluster_by, lookup_shares, remove_path, write_clustered
 from vaultwerk.plans.build import ShopBuild
 from vaultwerk.plans.warehouse import Warehouse
 from vaultwerk.session import scratch_path
@@ -120,6 +136,58 @@ def cluster_orders(spark: SparkSession, sf_dir: str, n: int | None = None, rows_
     return spark.read.parquet(target).select(*raw.columns)
 
 
+def cluster_by_two_keys(spark: SparkSession, sf_dir: str, files: int = 16) -> DataFrame:
+    """Write all raw orders clustered by customer and product together, and
+    how much of the copy a lookup by either one touches."""
+    orders = ShopBuild.from_folder(spark, sf_dir).valid(ORDER_SOURCE)
+    target = scratch_path(spark, "orders-by-customer-and-product")
+    write_clustered(orders, ["customer_id", "product_id"], files, target)
+    return lookup_shares(spark.read.schema(orders.schema).parquet(target), ["customer_id", "product_id"])
+
+
+def ingested_rows(wh: Warehouse) -> DataFrame:
+    """Every row of all raw and error tables: batch_id, source, business_key,
+    is_valid, and row_hash over the stored, masked values."""
+    found = None
+    for source in wh.model.sources:
+        for kind in ("raw", "error"):
+            rows = wh.read(f"{kind}_{source.name}")
+            rows = rows.select(
+                "batch_id", F.lit(source.name).alias("source"), F.col(source.key).alias("business_key"),
+                F.lit(kind == "raw").alias("is_valid"), hash_columns(rows, source.column_names).alias("row_hash"),
+            )
+            found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+def subject_access_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All that the shop's sources delivered about each person who filed a request, masked as stored.
+
+    One row per source and distinct content, with the first and last batch that carried it.
+    """
+    inputs = ShopInputs(spark, sf_dir)
+    subjects = inputs.erasure_requests().select("customer_id").distinct()
+    found = None
+    for source in (CUSTOMER_SOURCE, ORDER_SOURCE, RETURN_SOURCE):
+        about = inputs.extract(source).join(subjects, "customer_id", "left_semi")
+        content = mask_columns(about, inputs.policy.get(source.name, {})).groupBy(*source.column_names).agg(
+            F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id")
+        ).withColumn("source", F.lit(source.name))
+        found = content if found is None else found.unionByName(content, allowMissingColumns=True)
+    return found.select(
+        "customer_id", "source", "customer_name", "email", "join_date", "order_id", "product_id", "order_date", "quantity",
+        "return_id", "return_date", "refund_amount", "reason", "first_batch_id", "last_batch_id",
+    )
+
+
+def onboard_source(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the shop, then take in how its orders were placed, with its whole history; the new fact's versions."""
+    wh, _ = _loaded(spark, sf_dir, None)
+    grown = Warehouse(spark, wh.root, wh.inputs, SHOP_WITH_DETAILS)
+    grown.run()
+    return grown.table(FACT_CHECKOUTS.name).drop("sk")
+
+
 def erase_subjects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove every row naming an erased subject from all tables.
 

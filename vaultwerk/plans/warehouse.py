@@ -346,13 +346,13 @@ class Warehouse:
             raise ValueError(f"batch {batch} is already loaded (last loaded: {self.last_loaded()})")
         return rows
 
-    def _load_missing(self, batch: int) -> list[dict]:
-        """Run the steps that the calendar lists for ``batch``, in fixed order, then record its audit rows.
+    def _load_missing(self, batch: int, steps: Collection[str] | None = None) -> list[dict]:
+        """Run ``steps``, or those that the calendar lists for ``batch``, in fixed order, then record its audit rows.
 
         Before a step runs, it is made up for at every earlier batch at which it,
         or one of its tables, is missing. Those audit rows are written at once.
         """
-        steps = set(self.calendar.batch(batch).steps)
+        steps = set(self.calendar.batch(batch).steps if steps is None else steps)
         unknown = steps - set(STEP_ORDER)
         if unknown:
             raise ValueError(f"batch {batch} lists unknown steps {sorted(unknown)}")
@@ -398,6 +398,12 @@ class Warehouse:
             self.publish(upto=last)
         return self.audit(upto)
 
+    def run_steps(self, steps: Collection[str], upto: int | None = None) -> DataFrame:
+        """As ``run``, for some steps only, whichever the calendar lists; nothing is published."""
+        for b in [b.batch_id for b in self.calendar.upto(upto)]:
+            self._load_missing(b, steps)
+        return self.audit(upto)
+
     def replay(self, source: Source, batch: int) -> DataFrame:
         """Load a batch again after ``source`` delivered it anew, and all that followed from it.
 

@@ -58,8 +58,8 @@ SETTINGS_SCHEMAS = {"_audit": AUDIT_SCHEMA, "_erased": struct_of((("customer_id"
 
 STAR_DATABASE = "starSchema"
 CURRENT_CUSTOMER = "current_customer"
-# Name of the audit rows that record which load's star is published.
-PUBLISHED = "_published"
+# Before a table's name: audit rows that record up to which load it is published.
+PUBLISHED = "published "
 # A key named by more than this share of a fact's tuples is joined by broadcast.
 FREQUENT_SHARE = 0.001
 
@@ -393,9 +393,8 @@ class Warehouse:
         except BaseException:
             self._loads = None  # what the stopped batch loaded doesn't count
             raise
-        last = max((b for t in self.steps["star"] for b in self.loads(t)), default=None)
-        if last is not None and last not in self.loads(PUBLISHED):
-            self.publish(upto=last)
+        if any(b not in self.loads(PUBLISHED + t) for t in self.steps["star"] for b in sorted(self.loads(t))[-1:]):
+            self.publish()
         return self.audit(upto)
 
     def run_steps(self, steps: Collection[str], upto: int | None = None) -> DataFrame:
@@ -415,7 +414,8 @@ class Warehouse:
         self._loads = None
         loads = self._all_loads()
         own = {f"raw_{source.name}", f"error_{source.name}"}
-        fed = self.model.fed_by(source) | {PUBLISHED}
+        fed = self.model.fed_by(source)
+        fed |= {PUBLISHED + t for t in fed}
         loaded = sorted({b for t in fed | own for b in self.loads(t)})
         for b in reversed([b for b in loaded if b >= batch]):  # from the last: no gap if stopped
             gone = fed | own if b == batch else fed
@@ -424,7 +424,7 @@ class Warehouse:
 
     def audit(self, upto: int | None = None) -> DataFrame:
         """One row per table and load."""
-        rows = self._stored("_audit").filter(F.col("table_name") != PUBLISHED)
+        rows = self._stored("_audit").filter(F.col("step") != "publish")
         return rows if upto is None else rows.filter(F.col("batch_id") <= upto)
 
     def table(self, name: str, upto: int | None = None) -> DataFrame:
@@ -496,11 +496,15 @@ class Warehouse:
             self._copies.setdefault(table, []).append(path)
             if len(self._copies[table]) > 2:
                 remove_path(self.spark, self._copies[table].pop(0))
-        last = max(b for t in self.steps["star"] for b in self.loads(t) if upto is None or b <= upto)
-        row = self._audit_row(PUBLISHED, "publish", last, None, 0, 0)
-        if last not in self.loads(PUBLISHED):
-            self._write_audit(last, [row])
-            self.loads(PUBLISHED)[last] = row
+        new: dict[int, list[dict]] = {}
+        for table in self.steps["star"]:
+            last = max((b for b in self.loads(table) if upto is None or b <= upto), default=None)
+            if last is not None and last not in self.loads(PUBLISHED + table):
+                row = self._audit_row(PUBLISHED + table, "publish", last, None, 0, 0)
+                new.setdefault(last, []).append(row)
+                self.loads(PUBLISHED + table)[last] = row
+        for batch, rows in new.items():
+            self._write_audit(batch, rows)
         return self.published(database)
 
     def published(self, database: str = STAR_DATABASE) -> DataFrame:

@@ -59,7 +59,7 @@ def pack_block(docs: pa.Table, capacity: int, first_bin: int = 0) -> tuple[pa.Ta
     owner = np.repeat(np.arange(len(size)), full)
     piece = np.arange(len(owner)) - np.repeat(np.cumsum(full) - full, full)
     bins = _Bins(capacity, first_bin + len(owner))
-    source, cluster = _bits(docs["source"]), _bits(docs["cluster"])
+    source, cluster = _codes(docs["source"]), _codes(docs["cluster"])
     order = np.argsort(-rest, kind="stable")
     order = order[rest[order] > 0]
     placed = [bins.add(int(rest[i]), source[i], cluster[i]) for i in order]
@@ -80,34 +80,43 @@ def pack_block(docs: pa.Table, capacity: int, first_bin: int = 0) -> tuple[pa.Ta
     return table, bins.next
 
 
-def _bits(values: pa.ChunkedArray) -> np.ndarray:
-    """One of 64 bits for each distinct value, none for null.
+def _codes(values: pa.ChunkedArray) -> list[int | None]:
+    """A number for each distinct value, from 0; none for null."""
+    return values.combine_chunks().dictionary_encode().indices.to_pylist()
 
-    With more than 64 values some share a bit and then also keep apart.
-    """
-    codes = values.combine_chunks().dictionary_encode().indices
-    bits = np.uint64(1) << (codes.fill_null(0).to_numpy().astype(np.uint64) % np.uint64(64))
-    bits[codes.is_null().to_numpy(zero_copy_only=False)] = 0
-    return bits
+
+def _bit(code: int | None) -> np.uint64:
+    return np.uint64(0 if code is None else 1 << code % 64)
 
 
 class _Bins:
-    """Open bins ordered by the room left, with the sources and clusters they hold."""
+    """Open bins ordered by the room left, with the sources and clusters they hold.
+
+    A bin's bitmaps tell most conflicts. Sources or clusters whose numbers differ
+    by a multiple of 64 share a bit; where bits clash, what the bin really holds decides.
+    """
 
     def __init__(self, capacity: int, first: int):
         self.capacity, self.next, self.count = capacity, first, 0
         self.table = np.zeros((4, 1024), np.uint64)  # room, sources, clusters, number
+        self.sources: set[tuple[int, int | None]] = set()
+        self.clusters: set[tuple[int, int | None]] = set()
 
-    def add(self, size: int, source: np.uint64, cluster: np.uint64) -> tuple[int, int]:
+    def add(self, size: int, source_code: int | None, cluster_code: int | None) -> tuple[int, int]:
         """Put a document in the tightest compatible bin; returns its number and the offset in it."""
+        source, cluster = _bit(source_code), _bit(cluster_code)
         room, sources, clusters, numbers = self.table[:, : self.count]
         at = int(np.searchsorted(room, np.uint64(size)))
         step = 64
         while at < self.count:  # from the tightest bin upwards until one does not conflict
             part = slice(at, at + step)
             free = ((sources[part] & source) | (clusters[part] & cluster)) == 0
-            found = int(free.argmax())
-            if free[found]:
+            found = int(free.argmax()) if free.any() else len(free)
+            for i, number in enumerate(numbers[at : at + found].tolist()):
+                if (number, source_code) not in self.sources and (number, cluster_code) not in self.clusters:
+                    found = i
+                    break
+            if found < len(free):
                 at += found
                 break
             at, step = at + step, step * 4
@@ -119,6 +128,10 @@ class _Bins:
         else:
             left, number = self.capacity, self.next
             self.next += 1
+        if source_code is not None:
+            self.sources.add((number, source_code))
+        if cluster_code is not None:
+            self.clusters.add((number, cluster_code))
         if left > size:
             self._insert(left - size, source, cluster, number)
         return number, self.capacity - left

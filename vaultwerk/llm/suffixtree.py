@@ -33,9 +33,9 @@ BLOCK_BYTES = 12 << 20
 LEAST = 2
 # Lengths of the word runs (a context and its next word) that are counted
 # together. A run is left out if counts of an earlier step show its context to be rare.
-STEPS = ((1, 2), (3, 4, 5))
+STEPS = ((1, 2), (3,), (4, 5))
 # Log-likelihood (nats) a context must gain over its parent to be a state.
-MIN_GAIN = 12.0
+MIN_GAIN = 3.0
 # Pseudo-count of the parent's distribution in each state.
 PRIOR = 5.0
 # The end of a text counts as one token; no word can hold a blank.

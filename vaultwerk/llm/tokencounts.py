@@ -25,6 +25,8 @@ from vaultwerk.operators.skew import join_frequent
 from vaultwerk.sources.extracts import stored_or_empty
 
 CACHE_SCHEMA = struct_of((("content", "string"), ("n_tokens", "bigint"), ("tokenizer", "string")))
+# Text that is encoded at a time: an encoding takes some fifty times the bytes of its text.
+ENCODE_BYTES = 1 << 20
 # A text on more than this share of all rows is joined by broadcast.
 FREQUENT_SHARE = 0.001
 
@@ -77,9 +79,10 @@ def count_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = token_counter(library, definition)
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", limit=ENCODE_BYTES):
             n = pa.array(count(batch["text"].to_pylist()), pa.int64())
             yield pa.RecordBatch.from_arrays([batch["content"], n], ["content", "n_tokens"])
+        pa.default_memory_pool().release_unused()  # workers live on between tasks
 
     # One copy of each missing text is picked by its id, so copies don't travel.
     missing = contents.join(known(), "content", "left_anti").select(F.col("content").alias("_content"), F.col("id").alias("_id"))

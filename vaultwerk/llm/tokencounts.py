@@ -70,8 +70,17 @@ def count_tokens(
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(
         F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), normal(text).alias("text")
-    ).withColumn("content", F.sha2("text", 256))
-    keyed = stored(texts.drop("text"), "text-digests")
+    )
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content = pa.array([hashlib.sha256(t.as_buffer()).hexdigest() for t in batch["text"]], pa.string())
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["n_bytes"], content], ["id", "n_bytes", "content"])
+
+    # Taken in Python, so its workers start while the executors' heaps are small.
+    id_type = texts.schema["id"].dataType.simpleString()
+    keyed = stored(texts.mapInArrow(digest, f"id {id_type}, n_bytes long, content string"), "text-digests")
+    texts = texts.withColumn("content", F.sha2("text", 256))
     contents = keyed.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
     def known() -> DataFrame:

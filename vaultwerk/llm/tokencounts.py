@@ -41,6 +41,8 @@ def token_counter(library: str, definition: bytes) -> Callable[[list[str]], list
         return lambda texts: [len(ids) for ids in pieces.encode(texts)]
     from tokenizers import Tokenizer
 
+    # A task has one core; more threads would each hold on to memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition.decode())
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -4,7 +4,7 @@ so adding a table is a new spec, not new code."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -29,12 +29,16 @@ def struct_of(columns) -> T.StructType:
 
 @dataclass(frozen=True)
 class Source:
-    """A source extract: one business key, typed columns, delivered per batch."""
+    """A source extract: one business key, typed columns, delivered per batch.
+
+    ``added`` names columns that only deliveries from some batch on carry.
+    """
 
     name: str
     short: str
     key: str
     columns: tuple[tuple[str, str], ...]
+    added: tuple[tuple[str, int], ...] = ()
 
     @property
     def column_names(self) -> list[str]:
@@ -44,6 +48,11 @@ class Source:
     def schema(self) -> T.StructType:
         return struct_of((("batch_id", "bigint"), *self.columns))
 
+    def columns_at(self, batch: int) -> tuple[tuple[str, str], ...]:
+        """The columns that the delivery of a batch must have."""
+        later = {c for c, first in self.added if first > batch}
+        return tuple(c for c in self.columns if c[0] not in later)
+
 
 @dataclass(frozen=True)
 class Hub:
@@ -141,6 +150,31 @@ class Model:
         star |= {f.name for f in self.facts if vault & {f.link.name, *[p.satellite.name for p in f.parts]}}
         return vault | star
 
+    def with_column(self, source: Source, column: str, kind: str, first_batch: int) -> Model:
+        """This model once deliveries of ``source`` carry a new attribute, from ``first_batch`` on.
+
+        Its satellites and the dimensions over them gain the column; facts keep theirs.
+        """
+        wider = replace(source, columns=(*source.columns, (column, kind)), added=(*source.added, (column, first_batch)))
+
+        def fed(table):
+            if table.source != source:
+                return table
+            gained = {"attributes": (*table.attributes, column)} if isinstance(table, Satellite) else {}
+            return replace(table, source=wider, **gained)
+
+        return Model(
+            tuple(wider if s == source else s for s in self.sources),
+            tuple(map(fed, self.hubs)),
+            tuple(map(fed, self.links)),
+            tuple(map(fed, self.satellites)),
+            tuple(replace(d, satellite=fed(d.satellite)) for d in self.dimensions),
+            tuple(
+                replace(f, link=fed(f.link), parts=tuple(replace(p, satellite=fed(p.satellite)) for p in f.parts))
+                for f in self.facts
+            ),
+        )
+
 
 CUSTOMER_SOURCE = Source(
     "customer_extract",

@@ -36,6 +36,21 @@ SELECT month, coalesce(sum(g), 0) AS gross, coalesce(sum(r), 0) AS refunds, gros
   SELECT date_trunc('month', return_date)::DATE, NULL, refund_amount FROM fact_returns WHERE is_current
 ) WHERE month IS NOT NULL AND coalesce(g, r) IS NOT NULL GROUP BY month"""
 
+REFUND_AUDIT_SQL = """
+WITH returned AS (SELECT * FROM sat_return QUALIFY row_number() OVER (PARTITION BY return_id ORDER BY load_ts DESC, hash_diff DESC) = 1),
+     ordered AS (SELECT * FROM sat_order QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY load_ts DESC, hash_diff DESC) = 1),
+     priced AS (
+       SELECT o.order_id, o.customer_id, o.quantity * (
+         SELECT arg_max(coalesce(p.price, 'nan'), (p.load_ts, p.hash_diff)) FROM sat_product p
+         WHERE p.product_id = o.product_id AND p.load_ts <= h.load_ts) AS cost
+       FROM ordered o JOIN hub_order h USING (order_id))
+SELECT r.order_id, count(*) AS returns, coalesce(sum(r.refund_amount), 0) AS refunded,
+       any_value(CASE WHEN NOT isnan(p.cost) THEN p.cost END) AS paid, bool_and(p.order_id IS NULL) AS unknown_order,
+       coalesce(refunded - paid > 0.005, false) AS over_refunded,
+       coalesce(bool_or(r.customer_id <> p.customer_id), false) AS other_customer
+FROM returned r LEFT JOIN priced p ON r.order_id = p.order_id WHERE r.order_id IS NOT NULL
+GROUP BY r.order_id HAVING unknown_order OR over_refunded OR other_customer"""
+
 STALE_CUSTOMERS_SQL = """
 SELECT d.customer_id, d.valid_from, max(e.batch_id) AS last_seen_batch
 FROM dim_customer d JOIN customer_extract e USING (customer_id)

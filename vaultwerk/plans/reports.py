@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vaultwerk.model import CUSTOMER_SOURCE, DIM_CUSTOMER, FACT_ORDERS, FACT_RETURNS, SAT_ORDER
+from vaultwerk.model import (
+    CUSTOMER_SOURCE,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_ORDERS,
+    FACT_RETURNS,
+    HUB_ORDER,
+    SAT_ORDER,
+    SAT_RETURN,
+    Satellite,
+)
 from vaultwerk.operators.history import one_per_load
 from vaultwerk.plans.build import ShopBuild
 
@@ -183,6 +193,40 @@ def fact_orders_as_of(spark: SparkSession, sf_dir: str, ts: dt.datetime = dt.dat
     )
 
 
+def refund_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders whose refunds can't be right: unknown, refunded above what was paid, or to someone else.
+
+    Paid is the order's quantity at the price its product had when the order
+    first arrived. Returns are added up per order before anything is joined.
+    """
+    build = ShopBuild.from_folder(spark, sf_dir)
+
+    def latest(sat: Satellite) -> DataFrame:
+        state = F.max(F.struct("batch_id", "hash_diff", *sat.attributes)).alias("_state")
+        return build.satellite(sat).groupBy(sat.key).agg(state).select(sat.key, *[f"_state.{c}" for c in sat.attributes])
+
+    refunds = latest(SAT_RETURN).filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count("*").alias("returns"),
+        F.coalesce(F.sum("refund_amount"), F.lit(0.0)).alias("refunded"),
+        F.min("customer_id").alias("_first_customer"),
+        F.max("customer_id").alias("_last_customer"),
+    )
+    orders = latest(SAT_ORDER).select("order_id", "customer_id", "product_id", "quantity", F.lit(True).alias("_known"))
+    arrived = build.hub(HUB_ORDER).select("order_id", F.col("load_ts").alias("_arrived"))
+    prices = build.dimension(DIM_PRODUCT).select(F.col("product_id").alias("_product"), "price", "valid_from", "valid_to")
+    then = (
+        (F.col("product_id") == F.col("_product")) & (F.col("valid_from") <= F.col("_arrived")) & (F.col("_arrived") < F.col("valid_to"))
+    )
+    found = refunds.join(orders, "order_id", "left").join(arrived, "order_id", "left").join(prices, then, "left")
+    other = (F.col("_first_customer") != F.col("customer_id")) | (F.col("_last_customer") != F.col("customer_id"))
+    return found.withColumn("paid", _line_revenue()).select(
+        "order_id", "returns", "refunded", "paid",
+        F.col("_known").isNull().alias("unknown_order"),
+        F.coalesce(F.col("refunded") - F.col("paid") > 0.005, F.lit(False)).alias("over_refunded"),
+        F.coalesce(other, F.lit(False)).alias("other_customer"),
+    ).filter("unknown_order OR over_refunded OR other_customer")
+
+
 def stale_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current customers the latest extract no longer carries."""
     build = ShopBuild.from_folder(spark, sf_dir)

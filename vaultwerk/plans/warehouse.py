@@ -95,10 +95,11 @@ def table_schemas(model: Model) -> dict[str, T.StructType]:
     for f in model.facts:
         record = [(c, types[c]) for c in f.record]
         schemas[f.name] = _stamped([("sk", "bigint"), *record], *versioned, (f.link.hk, "string"))
-    schemas["pit_customer"] = _stamped(
-        [("customer_hk", "string"), ("customer_id", "string"), ("ref_ts", "timestamp_ntz")],
-        *[(c, types[c]) for c in SAT_CUSTOMER.attributes], moment,
-    )
+    if any(s.name == SAT_CUSTOMER.name for s in model.satellites):
+        schemas["pit_customer"] = _stamped(
+            [("customer_hk", "string"), ("customer_id", "string"), ("ref_ts", "timestamp_ntz")],
+            *[(c, types[c]) for c in SAT_CUSTOMER.attributes], moment,
+        )
     return schemas
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultwerk.model import Source, struct_of
-from vaultwerk.sources.extracts import ShopInputs
+from vaultwerk.sources.extracts import ShopInputs, check_delivery
 
 # Stands for an unquoted empty field while a file is parsed. U+FFFF is no character, so no text holds it.
 NULL_FIELD = "￿null"
@@ -37,13 +37,10 @@ class CsvInputs(ShopInputs):
 
     def delivery(self, source: Source, batch: int) -> DataFrame:
         if (source.name, batch) in self._redelivered:
-            return self._redelivered[source.name, batch]
+            return check_delivery(self._redelivered[source.name, batch], source, batch)
         path = f"{self.deliveries}/{source.name}/batch_id={batch}"
-        rows = self.spark.read.schema(struct_of(source.columns)).options(**CSV_OPTIONS).csv(path)
-        return rows.select(F.lit(batch).cast("bigint").alias("batch_id"), "*")
+        rows = self.spark.read.schema(struct_of(source.columns_at(batch))).options(**CSV_OPTIONS).csv(path)
+        return check_delivery(rows.withColumn("batch_id", F.lit(batch).cast("bigint")), source, batch)
 
     def extract(self, source: Source) -> DataFrame:
-        first, *others = [self.delivery(source, b) for b in self.calendar.ids]
-        for rows in others:
-            first = first.unionByName(rows)
-        return first
+        return self.deliveries_of(source)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,20 @@ def check_frame(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
+def check_delivery(rows: DataFrame, source: Source, batch: int) -> DataFrame:
+    """One batch's rows in the source's columns.
+
+    Columns that the source gains later may be missing and are null then. Any
+    other difference is refused, so an added column must be declared first.
+    """
+    needed = {"batch_id", *[c for c, _ in source.columns_at(batch)]}
+    expected = T.StructType([f for f in source.schema if f.name in needed or f.name in rows.columns])
+    found = check_frame(rows, expected, f"{source.name}, batch {batch}")
+    return found.select(*[
+        F.col(f.name) if f.name in found.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in source.schema
+    ])
+
+
 @dataclass(frozen=True)
 class Batch:
     batch_id: int
@@ -151,20 +166,28 @@ class ShopInputs:
 
     def extract(self, source: Source) -> DataFrame:
         """All batches of a source."""
+        if source.added:
+            return self.deliveries_of(source)
         rows = read_checked(self.spark, self.path(source.name), source.schema)
         for (name, batch), corrected in self._redelivered.items():
             if name == source.name:
-                rows = rows.filter(F.col("batch_id") != batch).unionByName(corrected)
+                rows = rows.filter(F.col("batch_id") != batch).unionByName(check_delivery(corrected, source, batch))
         return rows
 
     def delivery(self, source: Source, batch: int) -> DataFrame:
         """What a source delivered for one batch."""
-        return self.extract(source).filter(F.col("batch_id") == batch)
+        if (source.name, batch) in self._redelivered:
+            return check_delivery(self._redelivered[source.name, batch], source, batch)
+        rows = self.spark.read.parquet(self.path(source.name)).filter(F.col("batch_id") == batch)
+        return check_delivery(rows, source, batch)
+
+    def deliveries_of(self, source: Source) -> DataFrame:
+        """The deliveries of all batches in the calendar, one after the other."""
+        return reduce(DataFrame.unionByName, [self.delivery(source, b) for b in self.calendar.ids])
 
     def redeliver(self, source: Source, batch: int, rows: DataFrame) -> None:
         """Let ``rows`` take the place of what a source delivered for a batch."""
-        rows = check_frame(rows, source.schema, f"{source.name}, batch {batch}")
-        self._redelivered[source.name, batch] = rows
+        self._redelivered[source.name, batch] = check_delivery(rows, source, batch)
 
     @property
     def calendar(self) -> LoadCalendar:

@@ -51,6 +51,27 @@ SELECT r.order_id, count(*) AS returns, coalesce(sum(r.refund_amount), 0) AS ref
 FROM returned r LEFT JOIN priced p ON r.order_id = p.order_id WHERE r.order_id IS NOT NULL
 GROUP BY r.order_id HAVING unknown_order OR over_refunded OR other_customer"""
 
+RETAINED_CUSTOMERS_SQL = """
+SELECT * EXCLUDE (batch_id) FROM dim_customer WHERE valid_to > '2024-05-01 02:00:00'"""
+
+ERASURE_AUDIT_SQL = """
+SELECT customer_id, count(*) AS requests, min(requested_at) AS first_requested_at,
+       customer_id IN (SELECT customer_id FROM hub_customer) AS known,
+       (SELECT count(*) FROM order_extract o WHERE o.customer_id = e.customer_id AND o.order_id IS NOT NULL) AS order_rows,
+       (SELECT count(*) FROM fact_orders f WHERE f.customer_id = e.customer_id) AS fact_rows
+FROM erasure_requests e WHERE action = 'erase' GROUP BY customer_id"""
+
+DUPLICATES_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{source}' AS source, batch_id, sum(n)::BIGINT AS rows, sum(variants)::BIGINT AS distinct_rows,
+       rows - distinct_rows AS repeated_rows, count(*) FILTER ({key} IS NOT NULL AND variants > 1) AS conflicting_keys
+FROM (SELECT batch_id, {key}, count(*) AS n, count(DISTINCT e) AS variants FROM {source} e GROUP BY ALL) GROUP BY batch_id"""
+    for source, key in (
+        ("customer_extract", "customer_id"), ("product_extract", "product_id"),
+        ("order_extract", "order_id"), ("return_extract", "return_id"),
+    )
+)
+
 STALE_CUSTOMERS_SQL = """
 SELECT d.customer_id, d.valid_from, max(e.batch_id) AS last_seen_batch
 FROM dim_customer d JOIN customer_extract e USING (customer_id)

@@ -158,3 +158,14 @@ SELECT table_name, batch_id, count(*) FILTER (first = batch_id) AS new_keys,
        count(*) FILTER (first < batch_id AND inserted) AS changed_keys,
        count(*) FILTER (first < batch_id AND NOT inserted) AS unchanged_keys, new_keys + changed_keys > 0 AS write_needed
 FROM keys GROUP BY ALL"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH bought AS (SELECT DISTINCT customer_id, product_id FROM fact_orders WHERE is_current AND customer_id <> 'C000000000'),
+     held AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+     pairs AS (SELECT a.product_id, b.product_id AS partner_id, count(*) AS both_customers
+               FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY likeness DESC, partner_id) AS rank,
+       partner_id, both_customers, likeness
+FROM (SELECT p.*, both_customers / (h.n + o.n - both_customers) AS likeness
+      FROM pairs p JOIN held h ON h.product_id = p.product_id JOIN held o ON o.product_id = p.partner_id)
+QUALIFY rank <= 10"""

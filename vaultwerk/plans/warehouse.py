@@ -404,13 +404,12 @@ class Warehouse:
             self._load_missing(b, steps)
         return self.audit(upto)
 
-    def replay(self, source: Source, batch: int) -> DataFrame:
-        """Load a batch again after ``source`` delivered it anew, and all that followed from it.
+    def take_back(self, source: Source, batches: Collection[int]) -> int | None:
+        """Forget what was loaded of a source's ``batches``, and all that followed from it.
 
-        The tables fed by the source are taken back to the batch before and loaded
-        again from there; others stay. Until that is done, readers see them as they
-        were then, and a run that was stopped is finished by ``run``. Surrogate keys
-        given out from that batch on are given out anew.
+        The tables fed by the source are taken back to before the first of them;
+        others stay. The next run loads what is missing then. Returns the last
+        load that a table of the source had.
         """
         self._loads = None
         loads = self._all_loads()
@@ -418,10 +417,20 @@ class Warehouse:
         fed = self.model.fed_by(source)
         fed |= {PUBLISHED + t for t in fed}
         loaded = sorted({b for t in fed | own for b in self.loads(t)})
-        for b in reversed([b for b in loaded if b >= batch]):  # from the last: no gap if stopped
-            gone = fed | own if b == batch else fed
+        for b in reversed([b for b in loaded if b >= min(batches)]):  # from the last: no gap if stopped
+            gone = fed | own if b in batches else fed
             self._write_audit(b, [r[b] for t, r in loads.items() if b in r and t not in gone], "overwrite")
-        return self.run(max(loaded, default=None))
+        self._loads = None
+        return max(loaded, default=None)
+
+    def replay(self, source: Source, batch: int) -> DataFrame:
+        """Load a batch again after ``source`` delivered it anew, and all that followed from it.
+
+        Until that is done, readers see the tables fed by the source as they were
+        before the batch, and a run that was stopped is finished by ``run``.
+        Surrogate keys given out from that batch on are given out anew.
+        """
+        return self.run(self.take_back(source, [batch]))
 
     def audit(self, upto: int | None = None) -> DataFrame:
         """One row per table and load."""

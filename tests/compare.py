@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 
 import duckdb
 
@@ -45,3 +46,10 @@ def same_rows(spark_rows, duck: list[tuple], columns: list[str]) -> None:
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+def moved_columns(df):
+    """Names of all columns that the plan of ``df`` sends from task to task."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    sent = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    return {re.sub(r"#\d+L?$", "", c) for columns in sent for c in columns.split(", ")}

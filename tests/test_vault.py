@@ -3,6 +3,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from tests.brute import satellite
+from tests.compare import moved_columns
 from vaultwerk.model import SAT_CUSTOMER, SAT_ORDER, SAT_PRODUCT
 from vaultwerk.operators.vault import satellite_candidates, satellite_history
 from vaultwerk.plans import tables
@@ -73,3 +74,9 @@ def test_key_with_many_conflicting_states(spark):
     rows = [("hot", b, "n", f"s{(b * b * i) % 97}", None) for b in range(1, 61) for i in range(1, 2 + b % 50)]
     dicts = [dict(zip(["customer_id", "batch_id", "customer_name", "email", "join_date"], r)) for r in rows]
     assert run_sat(spark, rows) == satellite(dicts, "customer_id", ["customer_name", "email", "join_date"])
+
+
+def test_satellite_moves_rows_without_their_hashes(spark):
+    history = satellite_history(satellite_candidates(sat_frame(spark, [("c1", 1, "n", "A", None)]), SAT_CUSTOMER), SAT_CUSTOMER)
+    moved = moved_columns(history)
+    assert "email" in moved and "hash_diff" not in moved

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.compare import moved_columns
 from vaultwerk.model import DIM_CUSTOMER, FACT_ORDERS
 from vaultwerk.plans import tables
 from vaultwerk.plans.build import ShopBuild
@@ -53,3 +54,9 @@ def test_pit_has_keys_times_instants(spark, odd_dir):
     assert pit.count() == keys * 10
     early = pit.filter(F.col("ref_ts") == dt.datetime(2023, 12, 31)).filter(F.col("load_ts").isNotNull()).count()
     assert early == 0
+
+
+def test_facts_move_rows_without_their_hashes(spark, small_dir):
+    facts = ShopBuild.from_folder(spark, small_dir).fact(FACT_ORDERS, numbered=False)
+    moved = moved_columns(facts)
+    assert "order_id" in moved and not moved & {"link_hk", "record_hk", "hash_diff"}

@@ -146,21 +146,11 @@ def active_customers_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def historical_revenue_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly revenue of each tuple's first version against its current one."""
-    facts = ShopBuild.from_folder(spark, sf_dir).fact(FACT_ORDERS)
-    w = Window.partitionBy("link_hk").orderBy("valid_from")
-    first = (
-        facts.withColumn("_rk", F.row_number().over(w))
-        .filter("_rk = 1")
-        .select("link_hk", F.when(F.col("quantity").isNotNull() & F.col("price").isNotNull(), _line_revenue()).alias("first_rev"))
-    )
-    cur = _current(facts).select(
-        "link_hk",
-        _month("order_date").alias("month"),
-        F.when(F.col("quantity").isNotNull() & F.col("price").isNotNull(), _line_revenue()).alias("cur_rev"),
-    )
-    joined = cur.filter(F.col("month").isNotNull()).join(first, "link_hk")
-    return joined.groupBy("month").agg(
-        F.sum("first_rev").alias("revenue_as_loaded"), F.sum("cur_rev").alias("revenue_current")
+    facts = ShopBuild.from_folder(spark, sf_dir).fact_timelines(FACT_ORDERS)
+    ends = facts.select(F.get("versions", F.lit(0)).alias("first"), F.element_at("versions", -1).alias("current"))
+    return ends.filter("current.order_date is not null").groupBy(_month("current.order_date").alias("month")).agg(
+        F.sum(F.col("first.quantity") * F.col("first.price")).alias("revenue_as_loaded"),
+        F.sum(F.col("current.quantity") * F.col("current.price")).alias("revenue_current"),
     )
 
 

@@ -192,8 +192,8 @@ def refund_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     build = ShopBuild.from_folder(spark, sf_dir)
 
     def latest(sat: Satellite) -> DataFrame:
-        state = F.max(F.struct("batch_id", "hash_diff", *sat.attributes)).alias("_state")
-        return build.satellite(sat).groupBy(sat.key).agg(state).select(sat.key, *[f"_state.{c}" for c in sat.attributes])
+        last = F.element_at(F.filter("versions", lambda v: v["in_force"]), -1).alias("_state")
+        return build.timelines(sat).select(sat.key, last).select(sat.key, *[f"_state.{c}" for c in sat.attributes])
 
     refunds = latest(SAT_RETURN).filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count("*").alias("returns"),

@@ -281,10 +281,11 @@ def fact_orders_changes(spark: SparkSession, sf_dir: str, since: int = 5, upto:
 
     A tuple back at its content of load ``since`` is left out.
     """
-    versions = ShopBuild.from_folder(spark, sf_dir, upto=upto).fact(FACT_ORDERS, numbered=False)
-    before = F.when(F.col("batch_id") <= since, F.col("batch_id"))
-    old = F.max_by("record_hk", before).over(Window.partitionBy(FACT_ORDERS.link.hk))
-    changed = _current(versions.withColumn("_old", old)).filter(F.col("_old").isNull() | (F.col("_old") != F.col("record_hk")))
+    facts = ShopBuild.from_folder(spark, sf_dir, upto=upto).fact_timelines(FACT_ORDERS)
+    old = F.try_element_at(F.filter("versions", lambda v: v["batch_id"] <= since), F.lit(-1))
+    ends = facts.select(*FACT_ORDERS.keys, old.alias("old"), F.element_at("versions", -1).alias("new"))
+    changed = ends.select(*FACT_ORDERS.keys, "old", "new.*").filter("old is null or old._text != _text")
     return changed.select(
-        F.when(F.col("_old").isNull(), "insert").otherwise("update").alias("change"), *FACT_ORDERS.record, "record_hk"
+        F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"), *FACT_ORDERS.record,
+        F.sha2("_text", 256).alias("record_hk"),
     )

@@ -23,7 +23,6 @@ from vaultwerk.model import (
     SAT_RETURN,
     Satellite,
 )
-from vaultwerk.operators.history import one_per_load
 from vaultwerk.plans.build import ShopBuild
 
 
@@ -264,15 +263,16 @@ def customer_history_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def order_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders with two or more satellite versions, with their first and last
     loaded quantity."""
-    sat = ShopBuild.from_folder(spark, sf_dir).satellite(SAT_ORDER)
-    counts = sat.groupBy("order_id").agg(
-        F.count("*").alias("versions"), F.min("load_ts").alias("first_load"), F.max("load_ts").alias("last_load")
-    ).filter(F.col("versions") >= 2)
-    per_load = one_per_load(sat, "order_id").select("order_id", "load_ts", "quantity")
-    first = per_load.select("order_id", F.col("load_ts").alias("first_load"), F.col("quantity").alias("first_quantity"))
-    last = per_load.select("order_id", F.col("load_ts").alias("last_load"), F.col("quantity").alias("last_quantity"))
-    return counts.join(first, ["order_id", "first_load"]).join(last, ["order_id", "last_load"]).select(
-        "order_id", "versions", "first_load", "last_load", "first_quantity", "last_quantity"
+    build = ShopBuild.from_folder(spark, sf_dir)
+    in_force = F.filter("versions", lambda v: v["in_force"])
+    ends = build.timelines(SAT_ORDER).select(
+        "order_id", F.size("versions").cast("bigint").alias("versions"),
+        F.get(in_force, F.lit(0)).alias("first"), F.element_at(in_force, -1).alias("last"),
+    )
+    return ends.filter("versions >= 2").select(
+        "order_id", "versions",
+        build.load_ts_of(F.col("first.batch_id")).alias("first_load"), build.load_ts_of(F.col("last.batch_id")).alias("last_load"),
+        F.col("first.quantity").alias("first_quantity"), F.col("last.quantity").alias("last_quantity"),
     )
 
 

@@ -48,8 +48,16 @@ def same_rows(spark_rows, duck: list[tuple], columns: list[str]) -> None:
         assert g == w, f"{g} != {w}"
 
 
+def plan_text(df):
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def moves(df):
+    """For each time that the plan of ``df`` sends rows from task to task, the names of their columns."""
+    sent = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(df))
+    return [{re.sub(r"#\d+L?$", "", c) for c in columns.split(", ")} for columns in sent]
+
+
 def moved_columns(df):
     """Names of all columns that the plan of ``df`` sends from task to task."""
-    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    sent = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
-    return {re.sub(r"#\d+L?$", "", c) for columns in sent for c in columns.split(", ")}
+    return set().union(*moves(df))

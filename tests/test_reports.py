@@ -4,8 +4,9 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from vaultwerk.model import FACT_ORDERS, HUBS, LINKS, ORDER_SOURCE
-from vaultwerk.plans import approx, quality, reports
+from tests.compare import moved_columns, moves, plan_text
+from vaultwerk.model import FACT_ORDERS, HUBS, LINKS, ORDER_SOURCE, SATELLITES
+from vaultwerk.plans import approx, quality, reports, tables
 from vaultwerk.plans.build import ShopBuild
 from vaultwerk.session import scratch_path
 from vaultwerk.sources.extracts import ShopInputs
@@ -74,3 +75,15 @@ def test_stream_backlog_keeps_the_first_batch(spark, small_dir):
     expected = extract.filter("order_id is not null").groupBy(columns).agg(F.min("batch_id").alias("batch_id"))
     rows = lambda df: sorted(map(str, df.select(*columns, "batch_id").collect()))
     assert rows(spark.read.parquet(f"{root}/raw")) == rows(expected)
+
+
+def test_orphans_are_looked_up_once_per_key(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        moved = moves(quality.orphan_report(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert any("customer_id" in columns for columns in moved)
+    # Single order rows name both; counts per key name one.
+    assert not any({"customer_id", "product_id"} <= columns for columns in moved)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vaultwerk.model import CUSTOMER_SOURCE, HUBS, LINKS, ORDER_SOURCE, PRODUCT_SOURCE, RETURN_SOURCE, SOURCES
+from vaultwerk.model import CUSTOMER_SOURCE, HUBS, LINKS, ORDER_SOURCE, PRODUCT_SOURCE, RETURN_SOURCE, SOURCES, Source
 from vaultwerk.plans.build import ShopBuild
 from vaultwerk.sources.extracts import ShopInputs
 
@@ -63,24 +63,29 @@ def duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def orphan_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per batch, valid order rows naming customers or products no extract carries."""
+    """Per batch, valid order rows naming customers or products no extract carries.
+
+    Rows are counted per batch and key before keys are looked up, so an account
+    with a large share of all orders costs one row per batch in the join.
+    """
     inputs = ShopInputs(spark, sf_dir)
-    customers = (
-        inputs.extract(CUSTOMER_SOURCE).filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        .withColumn("_known_c", F.lit(True))
-    )
-    products = (
-        inputs.extract(PRODUCT_SOURCE).filter(F.col("product_id").isNotNull()).select("product_id").distinct()
-        .withColumn("_known_p", F.lit(True))
-    )
     orders = inputs.extract(ORDER_SOURCE).filter(F.col("order_id").isNotNull())
-    j = orders.join(customers, "customer_id", "left").join(products, "product_id", "left")
-    return j.groupBy("batch_id").agg(
-        F.count("*").alias("rows"),
-        F.count(F.when(F.col("customer_id").isNull(), 1)).alias("null_customer"),
-        F.count(F.when(F.col("customer_id").isNotNull() & F.col("_known_c").isNull(), 1)).alias("unknown_customer"),
-        F.count(F.when(F.col("_known_p").isNull(), 1)).alias("unknown_product"),
+
+    def named(source: Source) -> DataFrame:
+        known = inputs.extract(source).select(source.key).dropna().distinct().withColumn("_known", F.lit(True))
+        return orders.groupBy("batch_id", source.key).agg(F.count("*").alias("_n")).join(known, source.key, "left")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0))
+
+    unknown = F.col("_known").isNull()
+    customers = named(CUSTOMER_SOURCE).groupBy("batch_id").agg(
+        F.sum("_n").alias("rows"),
+        rows_where(F.col("customer_id").isNull()).alias("null_customer"),
+        rows_where(F.col("customer_id").isNotNull() & unknown).alias("unknown_customer"),
     )
+    products = named(PRODUCT_SOURCE).groupBy("batch_id").agg(rows_where(unknown).alias("unknown_product"))
+    return customers.join(products, "batch_id")  # one row per batch
 
 
 def late_orders(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -87,3 +87,7 @@ def test_orphans_are_looked_up_once_per_key(spark, small_dir):
     assert any("customer_id" in columns for columns in moved)
     # Single order rows name both; counts per key name one.
     assert not any({"customer_id", "product_id"} <= columns for columns in moved)
+
+
+def test_changes_are_counted_from_one_pass_per_satellite(spark, small_dir):
+    assert plan_text(tables.change_detection(spark, small_dir)).count(") Scan parquet") == len(SATELLITES)

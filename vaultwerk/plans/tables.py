@@ -36,7 +36,7 @@ from vaultwerk.model import (
     Source,
 )
 from vaultwerk.operators.pit import pit_table
-from vaultwerk.operators.vault import change_counts, satellite_history
+from vaultwerk.operators.vault import change_counts
 from vaultwerk.plans.build import ShopBuild
 from vaultwerk.sources.extracts import ShopInputs
 
@@ -140,9 +140,7 @@ def change_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     parts = None
     for sat in SATELLITES:
-        cand = build.candidates(sat)
-        versions = satellite_history(cand, sat)
-        counts = change_counts(cand, versions, sat.key).withColumn("table_name", F.lit(sat.name))
+        counts = change_counts(build.candidates(sat), sat).withColumn("table_name", F.lit(sat.name))
         parts = counts if parts is None else parts.unionByName(counts)
     out = grid.join(parts, ["table_name", "batch_id"], "left").na.fill(
         0, ["new_keys", "changed_keys", "unchanged_keys"]

@@ -91,3 +91,8 @@ def test_orphans_are_looked_up_once_per_key(spark, small_dir):
 
 def test_changes_are_counted_from_one_pass_per_satellite(spark, small_dir):
     assert plan_text(tables.change_detection(spark, small_dir)).count(") Scan parquet") == len(SATELLITES)
+
+
+def test_customer_versions_are_not_numbered_for_orders(spark, small_dir):
+    moved = moved_columns(reports.orders_with_customer_version(spark, small_dir))
+    assert "customer_id" in moved and "_bucket" not in moved

@@ -157,7 +157,7 @@ def orders_with_customer_version(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each order link row with the customer version in force at its load."""
     build = ShopBuild.from_folder(spark, sf_dir)
     links = build.link(FACT_ORDERS.link).filter(F.col("customer_id").isNotNull())
-    dim = build.dimension(DIM_CUSTOMER).select(
+    dim = build.dimension(DIM_CUSTOMER, numbered=False).select(
         F.col("customer_id").alias("_cid"),
         F.col("valid_from").alias("customer_valid_from"),
         F.col("valid_to").alias("_to"),

@@ -1,6 +1,9 @@
 """The stored, batch-by-batch load equals the rebuild, also after a stop
 part-way through a batch."""
 
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 
 from vaultwerk.model import DIMENSIONS, FACTS, HUBS, LINKS, SATELLITES
@@ -62,3 +65,10 @@ def test_loaded_batch_is_refused(loaded):
     wh, _ = loaded
     with pytest.raises(ValueError):
         wh.load_batch(2)
+
+
+def test_stored_hashes_are_compressed(spark, small_dir):
+    wh = Warehouse.in_scratch(spark, small_dir)
+    wh.ingest(1)
+    files = glob.glob(f"{wh.root.removeprefix('file:')}/raw_customer_extract/batch_id=1/*.parquet")
+    assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}

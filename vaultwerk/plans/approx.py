@@ -32,8 +32,8 @@ def approx_active_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_refund_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of refunds per product category from
     a mergeable quantile sketch; every value returned is an actual refund."""
-    returns = ShopBuild.from_folder(spark, sf_dir).fact(FACT_RETURNS, numbered=False)
-    current = returns.filter(F.col("is_current") & F.col("refund_amount").isNotNull())
+    returns = ShopBuild.from_folder(spark, sf_dir).current(FACT_RETURNS, "refund_amount", "category")
+    current = returns.filter(F.col("refund_amount").isNotNull())
     out = current.groupBy("category").agg(
         F.count("*").alias("refunds"),
         F.percentile_approx("refund_amount", list(QUANTILES), QUANTILE_ACCURACY).alias("q"),

@@ -38,12 +38,14 @@ def _current(df: DataFrame) -> DataFrame:
     return df.filter(F.col("is_current"))
 
 
-def current_orders(build: ShopBuild) -> DataFrame:
-    return _current(build.fact(FACT_ORDERS, numbered=False))
+def current_orders(build: ShopBuild, *columns: str) -> DataFrame:
+    """Current order facts: order, customer and product, and the named columns."""
+    return build.current(FACT_ORDERS, *columns)
 
 
-def current_returns(build: ShopBuild) -> DataFrame:
-    return _current(build.fact(FACT_RETURNS, numbered=False))
+def current_returns(build: ShopBuild, *columns: str) -> DataFrame:
+    """Current return facts: return, order, customer and product, and the named columns."""
+    return build.current(FACT_RETURNS, *columns)
 
 
 def revenue_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def revenue_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A line without quantity or price adds to neither units nor revenue.
     """
-    orders = current_orders(ShopBuild.from_folder(spark, sf_dir))
+    orders = current_orders(ShopBuild.from_folder(spark, sf_dir), "quantity", "category", "price")
     return orders.groupBy("category").agg(
         F.count("*").alias("order_lines"),
         F.sum(F.when(F.col("price").isNotNull(), F.col("quantity"))).cast("bigint").alias("units"),
@@ -60,7 +62,7 @@ def revenue_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def monthly_revenue_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
-    orders = current_orders(ShopBuild.from_folder(spark, sf_dir))
+    orders = current_orders(ShopBuild.from_folder(spark, sf_dir), "order_date", "quantity", "category", "price")
     return orders.groupBy(_month("order_date").alias("month"), "category").agg(
         F.count("*").alias("order_lines"), F.sum(_line_revenue()).alias("revenue")
     )
@@ -69,7 +71,7 @@ def monthly_revenue_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 def return_rate_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct orders per category and the share of them with a current return."""
     build = ShopBuild.from_folder(spark, sf_dir)
-    orders = current_orders(build).select("category", "order_id").distinct()
+    orders = current_orders(build, "category").select("category", "order_id").distinct()
     returned = current_returns(build).select("order_id").distinct().withColumn("_ret", F.lit(1))
     joined = orders.join(returned, "order_id", "left")
     out = joined.groupBy("category").agg(
@@ -79,7 +81,7 @@ def return_rate_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def refunds_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
-    returns = current_returns(ShopBuild.from_folder(spark, sf_dir))
+    returns = current_returns(ShopBuild.from_folder(spark, sf_dir), "refund_amount", "reason")
     return returns.groupBy("reason").agg(
         F.count("*").alias("returns"),
         F.sum("refund_amount").alias("refund_total"),
@@ -93,7 +95,7 @@ def top_products_by_revenue(spark: SparkSession, sf_dir: str, k: int = 10) -> Da
     Revenue is aggregated per (category, product) first, so the ranking
     window only sees one row per product.
     """
-    orders = current_orders(ShopBuild.from_folder(spark, sf_dir))
+    orders = current_orders(ShopBuild.from_folder(spark, sf_dir), "quantity", "category", "price")
     rev = (
         orders.filter(F.col("quantity").isNotNull() & F.col("price").isNotNull())
         .groupBy("category", "product_id")
@@ -108,7 +110,7 @@ def top_products_by_revenue(spark: SparkSession, sf_dir: str, k: int = 10) -> Da
 
 
 def customer_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
-    orders = current_orders(ShopBuild.from_folder(spark, sf_dir))
+    orders = current_orders(ShopBuild.from_folder(spark, sf_dir), "order_date", "quantity", "price")
     return orders.groupBy("customer_id").agg(
         F.countDistinct("order_id").alias("orders"),
         F.sum("quantity").cast("bigint").alias("units"),
@@ -121,13 +123,13 @@ def customer_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 def net_revenue_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     build = ShopBuild.from_folder(spark, sf_dir)
     gross = (
-        current_orders(build)
+        current_orders(build, "order_date", "quantity", "price")
         .filter(F.col("order_date").isNotNull() & F.col("quantity").isNotNull() & F.col("price").isNotNull())
         .groupBy(_month("order_date").alias("month"))
         .agg(F.sum(_line_revenue()).alias("gross"))
     )
     refunds = (
-        current_returns(build)
+        current_returns(build, "return_date", "refund_amount")
         .filter(F.col("return_date").isNotNull() & F.col("refund_amount").isNotNull())
         .groupBy(_month("return_date").alias("month"))
         .agg(F.sum("refund_amount").alias("refunds"))
@@ -137,7 +139,7 @@ def net_revenue_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def active_customers_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
-    orders = current_orders(ShopBuild.from_folder(spark, sf_dir)).filter(F.col("order_date").isNotNull())
+    orders = current_orders(ShopBuild.from_folder(spark, sf_dir), "order_date").filter(F.col("order_date").isNotNull())
     return orders.groupBy(_month("order_date").alias("month")).agg(
         F.countDistinct("customer_id").alias("customers"), F.countDistinct("order_id").alias("orders")
     )

@@ -2,8 +2,10 @@
 
 import pytest
 
-from tests.compare import moved_columns, moves
-from vaultwerk.plans import approx, recommend, reports, tables
+from tests.compare import moved_columns
+from vaultwerk.model import FACT_ORDERS
+from vaultwerk.plans import approx, reports
+from vaultwerk.plans.build import ShopBuild
 
 CURRENT = {
     "active_customers_by_month": reports.active_customers_by_month,
@@ -20,3 +22,8 @@ CURRENT = {
 def test_current_facts_are_built_from_latest_states(spark, small_dir, name):
     # Link tuples would be moved by their text, customers' names and addresses along with the orders.
     assert not moved_columns(CURRENT[name](spark, small_dir)) & {"_text", "customer_name", "email"}
+
+
+def test_facts_get_link_and_satellite_from_one_move(spark, small_dir):
+    moved = moved_columns(ShopBuild.from_folder(spark, small_dir).fact_timelines(FACT_ORDERS))
+    assert "order_id" in moved and "_text" not in moved

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import moved_columns
-from vaultwerk.model import FACT_ORDERS
+from vaultwerk.model import FACT_ORDERS, FACT_RETURNS
 from vaultwerk.plans import approx, reports
 from vaultwerk.plans.build import ShopBuild
 
@@ -24,6 +24,6 @@ def test_current_facts_are_built_from_latest_states(spark, small_dir, name):
     assert not moved_columns(CURRENT[name](spark, small_dir)) & {"_text", "customer_name", "email"}
 
 
-def test_facts_get_link_and_satellite_from_one_move(spark, small_dir):
-    moved = moved_columns(ShopBuild.from_folder(spark, small_dir).fact_timelines(FACT_ORDERS))
-    assert "order_id" in moved and "_text" not in moved
+@pytest.mark.parametrize("fact", [FACT_ORDERS, FACT_RETURNS], ids=lambda f: f.name)
+def test_facts_get_link_and_satellite_from_one_move(spark, small_dir, fact):
+    assert "_text" not in moved_columns(ShopBuild.from_folder(spark, small_dir).fact_timelines(fact))

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import moved_columns
 from vaultwerk.model import FACT_ORDERS, FACT_RETURNS
-from vaultwerk.plans import approx, reports
+from vaultwerk.plans import approx, reports, tables
 from vaultwerk.plans.build import ShopBuild
 
 CURRENT = {
@@ -15,6 +15,7 @@ CURRENT = {
     "net_revenue_by_month": reports.net_revenue_by_month,
     "top_products_by_revenue": reports.top_products_by_revenue,
     "customer_revenue": reports.customer_revenue,
+    "duplicate_grain_check": tables.duplicate_grain_check,
 }
 
 

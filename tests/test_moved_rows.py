@@ -28,3 +28,8 @@ def test_current_facts_are_built_from_latest_states(spark, small_dir, name):
 @pytest.mark.parametrize("fact", [FACT_ORDERS, FACT_RETURNS], ids=lambda f: f.name)
 def test_facts_get_link_and_satellite_from_one_move(spark, small_dir, fact):
     assert "_text" not in moved_columns(ShopBuild.from_folder(spark, small_dir).fact_timelines(fact))
+
+
+def test_orders_for_pairing_products_are_moved_once(spark, small_dir):
+    orders = reports.current_orders(ShopBuild.from_folder(spark, small_dir))
+    assert not moved_columns(orders) & {"_text", "customer_name", "email"}

@@ -6,7 +6,8 @@ import glob
 import pyarrow.parquet as pq
 import pytest
 
-from vaultwerk.model import DIMENSIONS, FACTS, HUBS, LINKS, SATELLITES
+from vaultwerk.model import DIM_CUSTOMER, DIMENSIONS, FACTS, HUBS, LINKS, SATELLITES
+from vaultwerk.plans import pipeline
 from vaultwerk.plans.build import ShopBuild
 from vaultwerk.plans.warehouse import Warehouse
 from vaultwerk.session import scratch_path
@@ -72,3 +73,12 @@ def test_stored_hashes_are_compressed(spark, small_dir):
     wh.ingest(1)
     files = glob.glob(f"{wh.root.removeprefix('file:')}/raw_customer_extract/batch_id=1/*.parquet")
     assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
+def test_current_customers_need_no_other_source(spark, small_dir):
+    folder = scratch_path(spark, "test-customers")
+    for name in ("customer_extract", "pii_rules", "load_batches"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    found = pipeline.current_customer_view(spark, folder)
+    expected = ShopBuild.from_folder(spark, small_dir).dimension(DIM_CUSTOMER).filter("is_current").select(found.columns)
+    assert found.count() == expected.count() and not found.exceptAll(expected).count()

@@ -6,7 +6,7 @@ import glob
 import pyarrow.parquet as pq
 import pytest
 
-from vaultwerk.model import DIM_CUSTOMER, DIMENSIONS, FACTS, HUBS, LINKS, SATELLITES
+from vaultwerk.model import DIM_CUSTOMER, DIMENSIONS, FACT_ORDERS, FACTS, HUBS, LINKS, SATELLITES
 from vaultwerk.plans import pipeline
 from vaultwerk.plans.build import ShopBuild
 from vaultwerk.plans.warehouse import Warehouse
@@ -82,3 +82,9 @@ def test_current_customers_need_no_other_source(spark, small_dir):
     found = pipeline.current_customer_view(spark, folder)
     expected = ShopBuild.from_folder(spark, small_dir).dimension(DIM_CUSTOMER).filter("is_current").select(found.columns)
     assert found.count() == expected.count() and not found.exceptAll(expected).count()
+
+
+def test_link_tuples_are_moved_without_their_hash(loaded):
+    wh, _ = loaded
+    links, tuples, _ = wh._affected_links(FACT_ORDERS, 2)
+    assert tuples and sorted(links.columns) == sorted(FACT_ORDERS.link.members)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import moved_columns
+from tests.compare import moved_columns, moves
 from vaultwerk.model import FACT_ORDERS, FACT_RETURNS
 from vaultwerk.plans import approx, reports, tables
 from vaultwerk.plans.build import ShopBuild
@@ -19,10 +19,22 @@ CURRENT = {
 }
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Spark takes every table for too large to broadcast unless it is told otherwise."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("name", CURRENT)
-def test_current_facts_are_built_from_latest_states(spark, small_dir, name):
+def test_current_facts_are_built_from_latest_states(spark, small_dir, no_small_tables, name):
+    found = CURRENT[name](spark, small_dir)
     # Link tuples would be moved by their text, customers' names and addresses along with the orders.
-    assert not moved_columns(CURRENT[name](spark, small_dir)) & {"_text", "customer_name", "email"}
+    assert not moved_columns(found) & {"_text", "customer_name", "email"}
+    # Once by their own key, not again to look up customers and products.
+    assert len([m for m in moves(found) if {"customer_id", "product_id"} <= m]) <= 1
 
 
 @pytest.mark.parametrize("fact", [FACT_ORDERS, FACT_RETURNS], ids=lambda f: f.name)
